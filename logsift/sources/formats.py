@@ -22,6 +22,13 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 PARTITIONED_SCHEMA = T.StructType(LOG_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
+# A copy of the fact table read back holds exactly the rows of the table.
+FACT_TABLE_COPY_SQL = "SELECT * FROM request_log"
+# The date-partitioned copy adds the UTC event date.
+DATED_FACT_TABLE_COPY_SQL = (
+    "SELECT *, CAST(timezone('UTC', \"timestamp\") AS DATE) AS event_date FROM request_log"
+)
+
 
 def write_parquet(logs: DataFrame, dst: str, *, compression: str | None = None) -> None:
     writer = logs.write.mode("overwrite")

@@ -93,8 +93,8 @@ def test_convert_logs_to_parquet_agrees_with_parse(spark):
     assert converted.exceptAll(parsed).count() == 0
 
 
-ROUND_TRIP_SQL = "SELECT * FROM request_log"
-PARTITIONED_SQL = "SELECT *, CAST(timezone('UTC', \"timestamp\") AS DATE) AS event_date FROM request_log"
+ROUND_TRIP_SQL = formats.FACT_TABLE_COPY_SQL
+PARTITIONED_SQL = formats.DATED_FACT_TABLE_COPY_SQL
 
 
 @pytest.mark.parametrize("job,sql", [
