@@ -15,9 +15,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsift.operators.reports import (
     hourly_traffic,
@@ -206,6 +206,14 @@ def dashboard_overview(current: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- snapshot store
 
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("snapshot", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
 
 class ServingStore:
     """Serving tables kept as Parquet snapshots under one folder.
@@ -222,14 +230,12 @@ class ServingStore:
         self.base = base.rstrip("/")
         self.cells_path = f"{self.base}/cells"
         self.log_path = f"{self.base}/snapshots"
+        # Create the snapshot log if the store is new; an existing log is left alone.
+        empty_log = self.spark.createDataFrame([], _LOG_SCHEMA)
+        empty_log.write.mode("ignore").parquet(self.log_path)
 
     def _log(self) -> list:
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
+        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
         # One row per committed snapshot: small metadata, not data.
         return log.groupBy("table_name").agg(F.max("snapshot").alias("snapshot")).collect()
 
@@ -248,7 +254,7 @@ class ServingStore:
         log = self.spark.createDataFrame(
             [(t, snapshot) for t in tables], "table_name string, snapshot long"
         ).withColumn("committed_at", F.current_timestamp())
-        log.coalesce(1).write.mode("append").parquet(self.log_path)
+        log.select(*_LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def ensure_tables(self, tables: list[str] | None = None) -> None:
         """Create each serving table (as an empty snapshot) unless it exists already."""
@@ -257,9 +263,8 @@ class ServingStore:
         if missing:
             # An empty snapshot has no cell files; its log entry alone creates the table.
             log = self.spark.createDataFrame([(t, 0) for t in missing], "table_name string, snapshot long")
-            log.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-                self.log_path
-            )
+            log = log.withColumn("committed_at", F.current_timestamp()).select(*_LOG_SCHEMA.fieldNames())
+            log.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def current(self) -> DataFrame:
         """The current cells of every table (latest committed snapshot of each)."""
