@@ -4,7 +4,7 @@ late-landed records into the date-partitioned fact table without repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import count_rows, is_ipv4
@@ -110,8 +110,6 @@ def merge_new_records(spark: SparkSession, table_path: str, new_records: DataFra
     receive rows get new files, and merging the same records again adds nothing.
     Returns the number of rows added.
     """
-    from pyspark.sql import Observation
-
     existing = read_partitioned(spark, table_path).select(*LOG_FIELDS)
     fresh = new_records.select(*LOG_FIELDS).subtract(existing)
     added = Observation("merged")

@@ -7,12 +7,12 @@ identifies a line. A retried delivery (``*.retry.jsonl``) is a file of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions.columns import count_rows
-from logsift.sources.json_lines import is_blank, parse_lines
+from logsift.sources.json_lines import is_blank, parse_lines, read_json_logs
 from logsift.sources.formats import write_parquet
 
 LINE_KEY = ["file_name", "line_no"]
@@ -111,16 +111,27 @@ SELECT DISTINCT file_name AS source_file, line_no, line, landed_at FROM log_line
 """
 
 
+def _write_counted(parsed: DataFrame, dst: str) -> int:
+    # The row count is observed during the write itself, so the input is scanned once.
+    seen = Observation("ingested")
+    write_parquet(parsed.observe(seen, count_rows().alias("rows")), dst)
+    return int(seen.get["rows"])
+
+
 def convert_landed_lines(lines: DataFrame, dst: str) -> int:
     """Parse landed lines with the fixed log schema and overwrite the Parquet fact table.
 
-    Nothing is de-duplicated: every non-blank line gives exactly one row. The
-    number of rows written is observed during the write itself, so the input is
-    scanned once.
+    Nothing is de-duplicated: every non-blank line gives exactly one row.
+    Returns the number of rows written.
     """
-    from pyspark.sql import Observation
+    return _write_counted(parse_lines(lines), dst)
 
-    parsed = parse_lines(lines)
-    seen = Observation("ingested")
-    write_parquet(parsed.observe(seen, count_rows().alias("rows")), dst)
-    return int(seen.get["rows"])
+
+def convert_json_logs(spark: SparkSession, src: str, dst: str, *, path_glob: str = "*.json*") -> int:
+    """Read JSON-lines log files under ``src`` and overwrite the Parquet fact table at ``dst``.
+
+    The same parsing rules apply as for landed lines; an unreadable file fails
+    the job. Returns the number of rows written.
+    """
+    parsed = read_json_logs(spark, src, path_glob=path_glob).drop("file_name")
+    return _write_counted(parsed, dst)

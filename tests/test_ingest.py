@@ -160,3 +160,13 @@ def test_quarantine_split_and_reason_counts(spark, odd):
     assert counts["bad_ip"] > 0 and counts["null_timestamp"] > 0
     assert set(counts) <= set(quality.RULES)
     assert rows_of_spark(clean.where(F.col("user_id").isNull())) == []
+
+
+def test_json_files_convert_back_to_the_same_table(spark, odd):
+    logs = spark.read.parquet(f"{odd}/request_log.parquet")
+    files = work_dir(spark, "test_json_src")
+    formats.write_logs_json(logs, files, num_files=3)
+    dst = work_dir(spark, "test_json_dst")
+    assert landing.convert_json_logs(spark, files, dst) == logs.count()
+    back = spark.read.parquet(dst)
+    assert back.exceptAll(logs).count() == 0 and logs.exceptAll(back).count() == 0
