@@ -14,7 +14,7 @@ from logsift.operators import quality
 from logsift.session import use_utc, work_dir
 from logsift.sources import formats, landing
 from logsift.sources.json_lines import parse_lines, parse_warn_detail
-from logsift.sources.tables import read_named, read_request_log
+from logsift.sources.tables import read_named, read_request_log, spread_small_input
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -29,7 +29,7 @@ def _logs(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_log_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every non-blank landed line parsed, with its file, line number and a well-formed flag."""
-    return parse_lines(_lines(spark, base), keep=["file_name", "line_no"], well_formed=True)
+    return parse_lines(spread_small_input(_lines(spark, base)), keep=["file_name", "line_no"], well_formed=True)
 
 
 def parse_log_lines_typed(spark: SparkSession, base: str) -> DataFrame:
@@ -90,7 +90,7 @@ def dedupe_request_log(spark: SparkSession, base: str) -> DataFrame:
 def validate_and_quarantine_logs(spark: SparkSession, base: str) -> DataFrame:
     """Check every row, store clean and quarantined rows, and return all rows with their verdict."""
     dst = work_dir(spark, "validated_logs")
-    quality.write_validated(quality.validate(_logs(spark, base)), dst)
+    quality.write_validated(quality.validate(spread_small_input(_logs(spark, base))), dst)
     return quality.read_validated(spark, dst)
 
 

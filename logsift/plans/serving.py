@@ -5,6 +5,8 @@ dashboard.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +34,23 @@ def _versions(spark: SparkSession, base: str) -> DataFrame:
     return read_named(spark, base, "serving_cells")
 
 
-def write_reports(reports: dict[str, DataFrame], dst: str) -> dict[str, str]:
-    """Overwrite one folder per report under ``dst``; the hourly report is stored in hour order."""
-    paths = {}
-    for name, df in reports.items():
+def write_reports(reports: dict[str, DataFrame], dst: str, parallel: int = 5) -> dict[str, str]:
+    """Overwrite one folder per report under ``dst``; the hourly report is stored in hour order.
+
+    The reports are independent Spark jobs, so they are submitted from
+    ``parallel`` threads at once and share the cluster instead of queueing.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
         path = f"{dst}/{name}"
         if name == "hourly_traffic":
             df = df.orderBy(F.col("hour").asc_nulls_last()).coalesce(1)
         df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(write, reports.items()))
 
 
 def long_report_rows(name: str, report: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from logsift.functions.columns import count_rows
 from logsift.sources.json_lines import is_blank, parse_lines, read_json_logs
 from logsift.sources.formats import write_parquet
+from logsift.sources.tables import spread_small_input
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -124,7 +125,7 @@ def convert_landed_lines(lines: DataFrame, dst: str) -> int:
     Nothing is de-duplicated: every non-blank line gives exactly one row.
     Returns the number of rows written.
     """
-    return _write_counted(parse_lines(lines), dst)
+    return _write_counted(parse_lines(spread_small_input(lines)), dst)
 
 
 def convert_json_logs(spark: SparkSession, src: str, dst: str, *, path_glob: str = "*.json*") -> int:

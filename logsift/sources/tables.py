@@ -44,3 +44,16 @@ def storage_options(endpoint: str, *, path_style: bool = True, ssl: bool = False
         "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
         "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
     }
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the cluster has cores over all cores.
+
+    A small file is one split, so a CPU-heavy step over it (JSON parsing) would
+    run in one task. Large inputs already have more splits than cores and are
+    returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
