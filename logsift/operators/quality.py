@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.columns import count_rows, is_ipv4
 from logsift.schema import LOG_FIELDS
-from logsift.sources.formats import read_partitioned, with_event_date
+from logsift.sources.formats import cluster_by_date, read_partitioned, with_event_date
 
 # Rule names in the order they are reported.
 RULES = [
@@ -106,17 +106,24 @@ def merge_new_records(spark: SparkSession, table_path: str, new_records: DataFra
 
     ``new_records`` are typed log rows. Repeats among them collapse to one, and a
     record equal in all twelve fields (nulls equal) to a stored one is skipped;
-    the set difference is a null-safe anti join. Only the date partitions that
-    receive rows get new files, and merging the same records again adds nothing.
+    the set difference is a null-safe anti join that includes the event date,
+    and only the stored partitions of the dates the new records carry are read
+    (the dates are a short list, one per calendar day). Only those partitions
+    receive new files, and merging the same records again adds nothing.
     Returns the number of rows added.
     """
-    existing = read_partitioned(spark, table_path).select(*LOG_FIELDS)
-    fresh = new_records.select(*LOG_FIELDS).subtract(existing)
+    incoming = with_event_date(new_records.select(*LOG_FIELDS))
+    days = [r["event_date"] for r in incoming.select("event_date").distinct().collect()]
+    wanted = F.col("event_date").isin([d for d in days if d is not None])
+    if None in days:
+        wanted = wanted | F.col("event_date").isNull()
+    existing = read_partitioned(spark, table_path).where(wanted)
+    fresh = incoming.subtract(existing)
     added = Observation("merged")
     (
-        with_event_date(fresh)
+        # Observed after the range partitioning, whose sampling pass would count rows again.
+        cluster_by_date(fresh)
         .observe(added, count_rows().alias("rows"))
-        .repartition("event_date")
         .write.mode("append")
         .option("compression", "zstd")
         .partitionBy("event_date")

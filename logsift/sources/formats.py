@@ -83,16 +83,28 @@ def with_event_date(logs: DataFrame) -> DataFrame:
     return logs.withColumn("event_date", utc_date("timestamp"))
 
 
+def cluster_by_date(dated: DataFrame) -> DataFrame:
+    """Range-partition rows by (event_date, timestamp, row hash) before a partitioned write.
+
+    Each task then holds a contiguous slice of time and writes to one or two
+    date folders, while a busy date is split over as many tasks as its size
+    needs: the ranges come from a sample, and the row hash breaks ties among
+    rows with equal timestamps (or none), so no date, and not even the
+    null-date group, lands in a single task.
+    """
+    tiebreak = F.xxhash64(*LOG_FIELDS)
+    return dated.repartitionByRange("event_date", "timestamp", tiebreak)
+
+
 def write_partitioned(logs: DataFrame, dst: str, *, compression: str = "zstd", mode: str = "overwrite") -> None:
     """Store the logs partitioned by UTC event date with the given codec.
 
     Rows without a timestamp go to the null-date partition. Overwrite is
-    dynamic: only the dates present in ``logs`` are replaced. The rows are
-    clustered by date first so each task writes to few partitions.
+    dynamic: only the dates present in ``logs`` are replaced.
     """
     dated = with_event_date(logs.select(*LOG_FIELDS))
     (
-        dated.repartition("event_date")
+        cluster_by_date(dated)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)

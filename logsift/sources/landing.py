@@ -38,13 +38,14 @@ def land_raw_logs(lines: DataFrame, dst: str) -> None:
 
     Lines keep their exact text (empty lines and trailing carriage returns
     included). Overwrite is dynamic, so landing a file again replaces only that
-    file's partition. Rows are clustered by file so each task writes few files.
+    file's partition. Rows are range-partitioned by (file, line number), so each
+    task writes few file folders and a very large file is split over many tasks.
     """
     raw = distinct_lines(lines).select(
         "line_no", "line", "landed_at", F.col("file_name").alias("source_file")
     )
     (
-        raw.repartition("source_file")
+        raw.repartitionByRange("source_file", "line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
