@@ -17,7 +17,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsift.schema import LOG_FIELDS
 from logsift.streaming import ingest as ing
@@ -97,10 +96,10 @@ def late_lines(spark: SparkSession, landing: str, layout: StreamLayout, **option
 
 
 def user_sessions(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
-    sink = _aggregate(spark, landing, layout, "sessions", ses.user_sessions, **options)
-    return sinks.read_changelog(spark, sink, ses.SESSION_KEY, deleted="deleted").select(
-        "user_id", "session_start", "session_end", F.col("request_count").cast("long").alias("request_count")
-    )
+    """Live sessions: bucket summaries kept by the stream, joined into sessions on read."""
+    sink = _aggregate(spark, landing, layout, "session_buckets", ses.session_buckets, **options)
+    buckets = sinks.read_changelog(spark, sink, ses.BUCKET_KEY)
+    return ses.sessions_from_buckets(buckets).select("user_id", "session_start", "session_end", "request_count")
 
 
 def distinct_lines(spark: SparkSession, landing: str, layout: StreamLayout, *, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,127 +1,72 @@
-"""Live user sessions: runs of a user's requests separated by gaps of 30 minutes or more.
-
-Spark's built-in session windows only emit a session once the watermark has
-closed it, so a session stays invisible for the whole lateness horizon (48
-hours here). This operator keeps, per user, a summary of each open session
-(first request, last request, count) in ``applyInPandasWithState`` state and
-emits every session it changes right away. A late request can bridge two
-sessions; the session that disappears in the merge is emitted once more with
-``deleted`` set, so the changelog's latest row per (user, session start) is
-always the current session set.
-
-State is a handful of numbers per open session, never the requests. A session
-whose last request is more than one gap behind the watermark can no longer
-change and is dropped from state; an event-time timeout clears users that go
-quiet.
+"""User sessions: runs of a user's requests separated by gaps of 30 minutes or more.
+
+Two requests in the same 30-minute bucket of time are less than 30 minutes
+apart, so they always belong to the same session. Sessions are therefore built
+in two steps:
+
+1. a grouped aggregation per (user, 30-minute bucket) keeps the first and last
+   request time and the count. It has partial aggregation, so a user making a
+   third of all requests costs one row per bucket and task, and in a stream it
+   is an ordinary update-mode aggregation;
+2. per user, the bucket summaries (at most 48 a day) are ordered by time and a
+   new session starts where the gap from the previous bucket's last request to
+   this bucket's first is 30 minutes or more.
+
+Step 2 reads only the summaries, so it is cheap enough to run whenever the live
+result is read, and it sees late requests as soon as their bucket is updated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from logsift.functions.columns import count_rows
 from logsift.streaming.windows import LATENESS
 
 GAP_MINUTES = 30
 _GAP_US = GAP_MINUTES * 60 * 1_000_000
 
-SESSION_STATE = "starts array<bigint>, lasts array<bigint>, counts array<bigint>"
-_CHANGE_ROWS = "user_id bigint, start_us bigint, last_us bigint, request_count bigint, deleted boolean"
-SESSION_KEY = ["user_id", "session_start"]
-
-
-def merge_sessions(sessions: list[tuple[int, int, int]], gap_us: int = _GAP_US) -> list[tuple[int, int, int]]:
-    """Merge (start, last, count) runs whose gap is under ``gap_us``; input in any order."""
-    merged: list[list[int]] = []
-    for start, last, count in sorted(sessions):
-        if merged and start - merged[-1][1] < gap_us:
-            top = merged[-1]
-            top[1] = max(top[1], last)
-            top[2] += count
-        else:
-            merged.append([start, last, count])
-    return [tuple(m) for m in merged]
-
-
-def _rows(user: int, sessions, deleted: bool) -> list[dict]:
-    return [
-        {"user_id": user, "start_us": s, "last_us": last, "request_count": c, "deleted": deleted}
-        for s, last, c in sessions
-    ]
-
-
-def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user = int(key[0])
-    if state.hasTimedOut:
-        state.remove()
-        return
-    old: list[tuple[int, int, int]] = []
-    if state.exists:
-        starts, lasts, counts = state.get
-        old = list(zip(starts, lasts, counts))
-    events: list[tuple[int, int, int]] = []
-    for pdf in batches:
-        per_time = pdf["t_us"].value_counts()
-        events.extend((int(t), int(t), int(c)) for t, c in per_time.items())
-    new = merge_sessions(old + events)
-    old_set, new_starts = set(old), {s for s, _, _ in new}
-    changed = [s for s in new if s not in old_set]
-    gone = [s for s in old if s[0] not in new_starts]
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    open_sessions = [s for s in new if s[1] + _GAP_US > watermark_us]
-    if open_sessions:
-        starts, lasts, counts = (list(x) for x in zip(*open_sessions))
-        state.update((starts, lasts, counts))
-        state.setTimeoutTimestamp(max(lasts) // 1000 + _GAP_US // 1000 + 1)
-    else:
-        state.remove()
-    rows = _rows(user, changed, False) + _rows(user, gone, True)
-    if rows:
-        yield pd.DataFrame(rows)
-
-
-def user_sessions(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Session changes per user from a stream of requests (null users and timestamps left out)."""
-    timed = (
-        events.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
-        .select("user_id", "timestamp", F.unix_micros("timestamp").alias("t_us"))
-        .withWatermark("timestamp", lateness)
-    )
-    changes = timed.groupBy("user_id").applyInPandasWithState(
-        _update_sessions, _CHANGE_ROWS, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    return changes.select(
-        "user_id",
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros(F.col("last_us") + F.lit(_GAP_US)).alias("session_end"),
-        "request_count",
-        "deleted",
-    )
+BUCKET_KEY = ["user_id", "bucket_start"]
 
 
-def sessions_batch(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """The same sessions computed over a table, for checking and backfills.
+def _with_user_time(events: DataFrame) -> DataFrame:
+    return events.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
 
-    A new session starts where the gap to the user's previous request is
-    ``gap_minutes`` or more; requests at equal times stay together.
-    """
-    from pyspark.sql import Window
 
-    gap_us = gap_minutes * 60 * 1_000_000
-    timed = events.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull()).select(
-        "user_id", F.unix_micros("timestamp").alias("t")
+def _bucket_summaries(events: DataFrame) -> DataFrame:
+    return (
+        events.groupBy("user_id", F.window("timestamp", f"{GAP_MINUTES} minutes").alias("b"))
+        .agg(
+            F.min(F.unix_micros("timestamp")).alias("first_us"),
+            F.max(F.unix_micros("timestamp")).alias("last_us"),
+            count_rows().alias("request_count"),
+        )
+        .select("user_id", F.col("b.start").alias("bucket_start"), "first_us", "last_us", "request_count")
     )
-    per_time = timed.groupBy("user_id", "t").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("user_id").orderBy("t")
-    starts = per_time.withColumn(
-        "_new", F.coalesce((F.col("t") - F.lag("t").over(order)) >= gap_us, F.lit(True)).cast("int")
-    ).withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("user_id", "_session").agg(
-        F.timestamp_micros(F.min("t")).alias("session_start"),
-        F.timestamp_micros(F.max("t") + F.lit(gap_us)).alias("session_end"),
-        F.sum("n").cast("long").alias("request_count"),
+
+
+def session_buckets(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Streaming step 1: per user and 30-minute bucket, first/last request and count."""
+    return _bucket_summaries(_with_user_time(events).withWatermark("timestamp", lateness))
+
+
+def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Step 2: join consecutive bucket summaries of a user into sessions.
+
+    session_end is the last request time plus 30 minutes.
+    """
+    order = Window.partitionBy("user_id").orderBy("first_us")
+    gap = F.col("first_us") - F.lag("last_us").over(order)
+    starts = buckets.withColumn("_new", F.coalesce(gap >= _GAP_US, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.timestamp_micros(F.min("first_us")).alias("session_start"),
+        F.timestamp_micros(F.max("last_us") + F.lit(_GAP_US)).alias("session_end"),
+        F.sum("request_count").cast("long").alias("request_count"),
     ).drop("_session")
+
+
+def sessions_batch(events: DataFrame) -> DataFrame:
+    """Sessions over a table of requests (null users and timestamps left out)."""
+    return sessions_from_buckets(_bucket_summaries(_with_user_time(events)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logsift.session import work_dir
 from logsift.streaming import jobs
-from logsift.streaming.sessions import merge_sessions, sessions_batch
+from logsift.streaming.sessions import sessions_batch
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -83,10 +83,14 @@ def test_sessions_merge_when_a_late_line_bridges_them(spark):
     }
 
 
-def test_gap_of_exactly_thirty_minutes_splits():
-    us = 60 * 1_000_000
-    assert merge_sessions([(0, 0, 1), (30 * us, 30 * us, 1)]) == [(0, 0, 1), (30 * us, 30 * us, 1)]
-    assert merge_sessions([(0, 0, 1), (30 * us - 1, 30 * us - 1, 1)]) == [(0, 30 * us - 1, 2)]
+def test_gap_of_exactly_thirty_minutes_splits(spark):
+    m, us = dt.timedelta(minutes=1), dt.timedelta(microseconds=1)
+    events = spark.createDataFrame(
+        [(1, T0), (1, T0 + 30 * m), (2, T0 + 10 * m), (2, T0 + 40 * m - us), (3, T0 + 29 * m), (3, T0 + 31 * m)],
+        "user_id long, timestamp timestamp",
+    )
+    got = sorted((r.user_id, r.session_start, r.request_count) for r in sessions_batch(events).collect())
+    assert got == [(1, T0, 1), (1, T0 + 30 * m, 1), (2, T0 + 10 * m, 2), (3, T0 + 29 * m, 2)]
 
 
 def test_sessions_batch_matches_merge_rule(spark):
@@ -108,3 +112,24 @@ def test_distinct_lines_keep_earliest_copy(spark):
     land(spark, landing, "c.jsonl", T0 + dt.timedelta(hours=1), [line(T0, 1)])
     out = {r.line: (r.file_name, r.line_no) for r in jobs.distinct_lines(spark, f"{landing}/*", layout).collect()}
     assert out == {line(T0, 1): ("b.jsonl", 1), line(T0, 2): ("a.jsonl", 1)}
+
+
+def test_sessions_match_brute_force_on_the_log(spark, sf001):
+    logs = spark.read.parquet(f"{sf001}/request_log.parquet")
+    events = logs.where("user_id IS NOT NULL AND timestamp IS NOT NULL").select("user_id", "timestamp").collect()
+    gap = dt.timedelta(minutes=30)
+    by_user: dict[int, list[dt.datetime]] = {}
+    for r in events:
+        by_user.setdefault(r.user_id, []).append(r.timestamp)
+    expected = set()
+    for user, times in by_user.items():
+        times.sort()
+        start, last, count = times[0], times[0], 1
+        for t in times[1:]:
+            if t - last >= gap:
+                expected.add((user, start, last + gap, count))
+                start, count = t, 0
+            last, count = t, count + 1
+        expected.add((user, start, last + gap, count))
+    got = {(r.user_id, r.session_start, r.session_end, r.request_count) for r in sessions_batch(logs).collect()}
+    assert got == expected
