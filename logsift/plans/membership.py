@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators import membership as mb
-from logsift.operators.reports import ip_suffix_count, user_exists
+from logsift.operators.reports import ip_suffix_count
 from logsift.session import use_utc, work_dir
 from logsift.sources.tables import read_named, read_request_log
 
@@ -116,7 +116,3 @@ def membership_lookup(spark: SparkSession, logs: DataFrame, user: int = 42, octe
 def membership_lookup_job(spark: SparkSession, base: str) -> DataFrame:
     result, _ = membership_lookup(spark, _logs(spark, base))
     return result
-
-
-def user_exists_by_scan(spark: SparkSession, base: str, user: int = 42) -> DataFrame:
-    return user_exists(_logs(spark, base), user)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from logsift.plans import reports as jobs
 from tests.conftest import scale_dir

@@ -5,9 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from logsift.session import work_dir
 from logsift.streaming import jobs
 from logsift.streaming.sessions import sessions_batch
