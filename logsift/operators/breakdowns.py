@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logsift.functions.columns import (
     count_errors,
     count_rows,
+    is_ipv4,
     last_octet,
     percent,
     utc_date,
@@ -304,3 +305,87 @@ SELECT l.*, CAST(p.p99_response_time AS INTEGER) AS endpoint_p99
 FROM request_log l JOIN pct p ON l.endpoint IS NOT DISTINCT FROM p.endpoint
 WHERE l.response_time > p.p99_response_time
 """
+
+
+def ip_subnet_traffic(logs: DataFrame) -> DataFrame:
+    """Requests, errors, distinct users and addresses per client /24 subnet.
+
+    The subnet is the first three parts of a canonical dotted IPv4 address
+    (``10.40.0``); any other address text, and a null address, falls in the null
+    subnet.
+    """
+    subnet = F.when(is_ipv4("ip"), F.regexp_extract("ip", r"^(\d+\.\d+\.\d+)\.", 1))
+    return logs.groupBy(subnet.alias("subnet")).agg(
+        count_rows().alias("request_count"),
+        count_errors().alias("error_count"),
+        F.count_distinct("user_id").alias("distinct_users"),
+        F.count_distinct("ip").alias("distinct_ips"),
+    )
+
+
+IP_SUBNET_TRAFFIC_SQL = """
+SELECT CASE WHEN regexp_full_match(ip,
+         '(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\\.(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\\.(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\\.(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])')
+       THEN regexp_extract(ip, '^([0-9]+\\.[0-9]+\\.[0-9]+)\\.', 1) END AS subnet,
+       count(*) AS request_count, count(*) FILTER (WHERE level = 'ERROR') AS error_count,
+       count(DISTINCT user_id) AS distinct_users, count(DISTINCT ip) AS distinct_ips
+FROM request_log GROUP BY 1
+"""
+
+
+def status_class_trend(logs: DataFrame) -> DataFrame:
+    """Requests per UTC clock hour by HTTP status class (2xx, 3xx, 4xx, 5xx, other)."""
+    code = F.col("status_code")
+    klass = F.when(code.between(200, 599), F.concat((code / 100).cast("int").cast("string"), F.lit("xx"))).otherwise(
+        F.lit("other")
+    )
+    return logs.groupBy(utc_hour_start("timestamp").alias("bucket_start"), klass.alias("status_class")).agg(
+        count_rows().alias("request_count")
+    )
+
+
+STATUS_CLASS_TREND_SQL = """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS bucket_start,
+       CASE WHEN status_code BETWEEN 200 AND 599 THEN CAST(status_code // 100 AS VARCHAR) || 'xx' ELSE 'other' END
+         AS status_class,
+       count(*) AS request_count
+FROM request_log GROUP BY 1, 2
+"""
+
+
+def endpoint_p95_day_over_day(logs: DataFrame) -> DataFrame:
+    """Per endpoint and UTC day: exact p95 latency and its change from the endpoint's previous day.
+
+    The p95 comes from the latency histogram; the previous day is the latest
+    earlier day on which the endpoint had latencies (null on its first day).
+    Rows without a timestamp are left out.
+    """
+    dated = logs.where(F.col("timestamp").isNotNull()).withColumn("day", utc_date("timestamp"))
+    daily = latency_profile(dated, ["endpoint", "day"], (95,), with_mean=False)
+    order = Window.partitionBy("endpoint").orderBy("day")
+    previous = F.lag("p95_response_time").over(order)
+    return daily.select(
+        "endpoint",
+        "day",
+        "request_count",
+        "p95_response_time",
+        previous.alias("previous_p95"),
+        (F.col("p95_response_time") - previous).alias("p95_change"),
+    )
+
+
+ENDPOINT_P95_DAY_OVER_DAY_SQL = f"""
+WITH logs AS (SELECT *, {SQL_UTC_DATE} AS day FROM request_log WHERE "timestamp" IS NOT NULL),
+base AS (SELECT endpoint, day, count(*) AS request_count FROM logs GROUP BY endpoint, day),
+pct AS (SELECT endpoint, day, max(CASE WHEN rn = (95 * n + 99) // 100 THEN response_time END) AS p95
+        FROM (SELECT endpoint, day, response_time,
+                     row_number() OVER (PARTITION BY endpoint, day ORDER BY response_time) AS rn,
+                     count(*) OVER (PARTITION BY endpoint, day) AS n
+              FROM logs WHERE response_time IS NOT NULL) r GROUP BY endpoint, day),
+joined AS (SELECT b.endpoint, b.day, b.request_count, CAST(p.p95 AS INTEGER) AS p95_response_time
+           FROM base b LEFT JOIN pct p ON b.endpoint IS NOT DISTINCT FROM p.endpoint AND b.day = p.day)
+SELECT endpoint, day, request_count, p95_response_time,
+       lag(p95_response_time) OVER (PARTITION BY endpoint ORDER BY day) AS previous_p95,
+       p95_response_time - lag(p95_response_time) OVER (PARTITION BY endpoint ORDER BY day) AS p95_change
+FROM joined
+"""

@@ -139,6 +139,18 @@ def slow_request_outliers(spark: SparkSession, base: str) -> DataFrame:
     return breakdowns.slow_request_outliers(_logs(spark, base))
 
 
+def ip_subnet_traffic(spark: SparkSession, base: str) -> DataFrame:
+    return breakdowns.ip_subnet_traffic(_logs(spark, base))
+
+
+def status_class_trend(spark: SparkSession, base: str) -> DataFrame:
+    return breakdowns.status_class_trend(_logs(spark, base))
+
+
+def endpoint_p95_day_over_day(spark: SparkSession, base: str) -> DataFrame:
+    return breakdowns.endpoint_p95_day_over_day(_logs(spark, base))
+
+
 def enrich_logs_with_accounts(spark: SparkSession, base: str) -> DataFrame:
     return enrich.enrich_logs_with_accounts(_logs(spark, base), read_named(spark, base, "accounts"))
 
