@@ -13,6 +13,7 @@ into old ones, and a conditional aggregation pivots cells back into rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -233,6 +234,7 @@ class ServingStore:
         # Create the snapshot log if the store is new; an existing log is left alone.
         empty_log = self.spark.createDataFrame([], _LOG_SCHEMA)
         empty_log.write.mode("ignore").parquet(self.log_path)
+        self._snapshots: dict[str, int] | None = None
 
     def _log(self) -> list:
         log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
@@ -240,7 +242,18 @@ class ServingStore:
         return log.groupBy("table_name").agg(F.max("snapshot").alias("snapshot")).collect()
 
     def snapshots(self) -> dict[str, int]:
-        return {r["table_name"]: int(r["snapshot"]) for r in self._log()}
+        """Latest committed snapshot per table; read once, then kept up to date by this writer."""
+        if self._snapshots is None:
+            self._snapshots = {r["table_name"]: int(r["snapshot"]) for r in self._log()}
+        return dict(self._snapshots)
+
+    def _logged(self, tables: list[str], snapshot: int) -> None:
+        log = self.spark.createDataFrame([(t, snapshot) for t in tables], "table_name string, snapshot long")
+        log = log.withColumn("committed_at", F.current_timestamp()).select(*_LOG_SCHEMA.fieldNames())
+        log.coalesce(1).write.mode("append").parquet(self.log_path)
+        known = self.snapshots()
+        known.update({t: snapshot for t in tables})
+        self._snapshots = known
 
     def _commit(self, cells: DataFrame, tables: list[str], snapshot: int) -> None:
         (
@@ -251,10 +264,7 @@ class ServingStore:
             .partitionBy("table_name", "snapshot")
             .parquet(self.cells_path)
         )
-        log = self.spark.createDataFrame(
-            [(t, snapshot) for t in tables], "table_name string, snapshot long"
-        ).withColumn("committed_at", F.current_timestamp())
-        log.select(*_LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._logged(tables, snapshot)
 
     def ensure_tables(self, tables: list[str] | None = None) -> None:
         """Create each serving table (as an empty snapshot) unless it exists already."""
@@ -262,9 +272,7 @@ class ServingStore:
         missing = [t for t in tables if t not in self.snapshots()]
         if missing:
             # An empty snapshot has no cell files; its log entry alone creates the table.
-            log = self.spark.createDataFrame([(t, 0) for t in missing], "table_name string, snapshot long")
-            log = log.withColumn("committed_at", F.current_timestamp()).select(*_LOG_SCHEMA.fieldNames())
-            log.coalesce(1).write.mode("append").parquet(self.log_path)
+            self._logged(missing, 0)
 
     def current(self) -> DataFrame:
         """The current cells of every table (latest committed snapshot of each)."""
@@ -287,16 +295,21 @@ class ServingStore:
         With ``upsert`` the tables in ``replaced`` are replaced and the others
         upserted; with ``upsert=False`` every touched table is replaced. Tables
         without new cells are left as they are, so an empty report changes
-        nothing. Returns the tables that got a new snapshot.
+        nothing. The new cells are first written to a staging table in the store,
+        so the reports behind them are computed once. Returns the tables that got
+        a new snapshot.
         """
-        touched = sorted(r["table_name"] for r in new.select("table_name").distinct().collect())
+        staging = f"{self.base}/staging/{uuid.uuid4().hex}"
+        new.select(*CELL_COLUMNS).write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        touched = sorted(r["table_name"] for r in staged.select("table_name").distinct().collect())
         if not touched:
             return []
         current = self.current()
         if upsert:
-            merged = merge_cells(current, new, replaced)
+            merged = merge_cells(current, staged, replaced)
         else:
-            merged = replace_tables(current, new)
+            merged = replace_tables(current, staged)
         snapshot = max(self.snapshots().values(), default=0) + 1
         self._commit(merged, touched, snapshot)
         return touched
