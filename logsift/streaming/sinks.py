@@ -70,16 +70,46 @@ def write_files(
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def read_changelog(spark: SparkSession, sink: str, keys: Sequence[str], deleted: str | None = None) -> DataFrame:
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, BATCH)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_row"))
+    return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in (*values, BATCH)])
+
+
+def _log_rows(spark: SparkSession, sink: str, compacted: str | None) -> DataFrame:
+    log = spark.read.parquet(sink)
+    if compacted is None:
+        return log
+    base = spark.read.parquet(compacted)
+    # One number: the last batch folded into the compacted table. As a literal it
+    # prunes the changelog to the newer batch folders.
+    through = base.agg(F.max(BATCH)).first()[0]
+    newer = log.where(F.col(BATCH) > F.lit(through)) if through is not None else log
+    return base.unionByName(newer.select(*base.columns))
+
+
+def read_changelog(
+    spark: SparkSession, sink: str, keys: Sequence[str], deleted: str | None = None, compacted: str | None = None
+) -> DataFrame:
     """The current rows of a changelog: per key, the row of the latest batch.
 
     A null key is a key of its own. With ``deleted`` naming a boolean column,
-    keys whose latest row is a tombstone are dropped.
+    keys whose latest row is a tombstone are dropped. With ``compacted`` naming
+    a table written by ``compact_changelog``, only batches after it are read.
     """
-    log = spark.read.parquet(sink)
-    values = [c for c in log.columns if c not in (*keys, BATCH)]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
-    out = latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in values])
+    out = _latest(_log_rows(spark, sink, compacted), keys).drop(BATCH)
     if deleted:
         out = out.where(~F.col(deleted)).drop(deleted)
     return out
+
+
+def compact_changelog(
+    spark: SparkSession, sink: str, keys: Sequence[str], dst: str, previous: str | None = None
+) -> None:
+    """Fold a changelog (and an earlier compaction) into one row per key at ``dst``.
+
+    Each row keeps the batch id it came from, so readers of ``dst`` skip every
+    batch folder it already covers. ``dst`` must be a new folder; the changelog
+    itself is left untouched.
+    """
+    _latest(_log_rows(spark, sink, previous), keys).write.mode("errorifexists").parquet(dst)

@@ -130,3 +130,28 @@ def test_sessions_match_brute_force_on_the_log(spark, sf001):
         expected.add((user, start, last + gap, count))
     got = {(r.user_id, r.session_start, r.session_end, r.request_count) for r in sessions_batch(logs).collect()}
     assert got == expected
+
+
+def test_compacted_changelog_reads_the_same(spark):
+    from logsift.streaming import sinks
+    from logsift.streaming import windows as win
+
+    run = work_dir(spark, "test_stream_compact")
+    landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
+    land(spark, landing, "a.jsonl", T0, [line(T0, 1, level="ERROR"), line(T0, 2)])
+    jobs.service_error_windows(spark, f"{landing}/*", layout)
+    sink = layout.changelog("service_windows")
+    first = f"{run}/compacted-1"
+    sinks.compact_changelog(spark, sink, win.SERVICE_WINDOW_KEY, first)
+    land(spark, landing, "b.jsonl", T0 + dt.timedelta(minutes=5), [line(T0 + dt.timedelta(minutes=1), 3)])
+    land(spark, landing, "c.jsonl", T0 + dt.timedelta(minutes=9), [line(T0 + dt.timedelta(minutes=6), 4)])
+    full = jobs.service_error_windows(spark, f"{landing}/*", layout)
+    via_base = sinks.read_changelog(spark, sink, win.SERVICE_WINDOW_KEY, compacted=first).select(*full.columns)
+    assert sorted(full.collect()) == sorted(via_base.collect())
+    second = f"{run}/compacted-2"
+    sinks.compact_changelog(spark, sink, win.SERVICE_WINDOW_KEY, second, previous=first)
+    again = sinks.read_changelog(spark, sink, win.SERVICE_WINDOW_KEY, compacted=second).select(*full.columns)
+    assert sorted(full.collect()) == sorted(again.collect())
+    assert {(r.window_start, r.request_count) for r in full.collect()} == {
+        (T0, 3), (T0 + dt.timedelta(minutes=5), 1)
+    }
