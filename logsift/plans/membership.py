@@ -35,6 +35,7 @@ def stored_bitset(spark: SparkSession, logs: DataFrame) -> mb.BitIndex:
 
 
 def bloom_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Filter positions of every distinct user id for seeds 0, 1 and 2."""
     return mb.bloom_positions(_logs(spark, base))
 
 
@@ -45,16 +46,19 @@ def bloom_build(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bloom_probe(spark: SparkSession, base: str) -> DataFrame:
+    """The stored user filter's answer for every probe key."""
     index = stored_bloom(spark, _logs(spark, base))
     return mb.bloom_probe(_probes(spark, base).select("probe_id", "user_id"), index)
 
 
 def octet_bitset_build(spark: SparkSession, base: str) -> DataFrame:
+    """The octets set in the stored last-octet bitset."""
     index = stored_bitset(spark, _logs(spark, base))
     return mb.positions_from_words(index.words).select(F.col("position").alias("octet"))
 
 
 def octet_bitset_probe(spark: SparkSession, base: str) -> DataFrame:
+    """The stored bitset's answer for every probe octet."""
     index = stored_bitset(spark, _logs(spark, base))
     return mb.octet_bitset_probe(_probes(spark, base).select("probe_id", "octet"), index)
 
@@ -114,5 +118,6 @@ def membership_lookup(spark: SparkSession, logs: DataFrame, user: int = 42, octe
 
 
 def membership_lookup_job(spark: SparkSession, base: str) -> DataFrame:
+    """User 42 and last octet 100, answered by scan and by the stored indexes."""
     result, _ = membership_lookup(spark, _logs(spark, base))
     return result

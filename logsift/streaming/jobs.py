@@ -67,6 +67,7 @@ def _aggregate(spark: SparkSession, landing: str, layout: StreamLayout, name: st
 
 
 def service_error_windows(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
+    """Requests and errors per service in 5-minute tumbling windows of request time."""
     sink = _aggregate(spark, landing, layout, "service_windows", win.service_error_windows, **options)
     return win.service_error_windows_view(spark, sink)
 
@@ -77,6 +78,7 @@ def error_spike_alerts(spark: SparkSession, landing: str, layout: StreamLayout,
 
 
 def endpoint_latency_windows(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
+    """Count, mean and maximum latency per endpoint over 10-minute windows every 5 minutes."""
     sink = _aggregate(spark, landing, layout, "endpoint_windows", win.endpoint_latency_windows, **options)
     return sinks.read_changelog(spark, sink, win.ENDPOINT_WINDOW_KEY).select(
         "window_start", "endpoint", "request_count", "avg_response_time", "max_response_time"
@@ -84,11 +86,13 @@ def endpoint_latency_windows(spark: SparkSession, landing: str, layout: StreamLa
 
 
 def top_users_per_hour(spark: SparkSession, landing: str, layout: StreamLayout, n: int = 10, **options) -> DataFrame:
+    """The ``n`` busiest users of each UTC clock hour, ranked by requests then user id."""
     sink = _aggregate(spark, landing, layout, "user_hours", win.user_hour_counts, **options)
     return win.top_users_per_hour(sinks.read_changelog(spark, sink, win.USER_HOUR_KEY), n)
 
 
 def late_lines(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
+    """Per landed file: lines, timed lines, lines over an hour older than the landing, largest delay."""
     sink = _aggregate(spark, landing, layout, "late_lines", win.late_lines_per_file, **options)
     return sinks.read_changelog(spark, sink, win.LATE_LINES_KEY).select(
         "file_name", "landed_at", "lines", "timed_lines", "late_lines", "max_delay_seconds"
@@ -103,6 +107,7 @@ def user_sessions(spark: SparkSession, landing: str, layout: StreamLayout, **opt
 
 
 def distinct_lines(spark: SparkSession, landing: str, layout: StreamLayout, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each distinct non-blank line text once, as its earliest landed copy."""
     sink = layout.changelog("distinct_lines")
     ing.dedupe_lines(spark, landing, sink, layout.checkpoint("distinct_lines"), max_files_per_trigger=max_files_per_trigger)
     return ing.distinct_lines_view(spark, sink)
