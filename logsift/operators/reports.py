@@ -33,6 +33,9 @@ def with_hour(logs: DataFrame) -> DataFrame:
     return logs.withColumn("hour", utc_hour("timestamp"))
 
 
+LOGS_WITH_HOUR_SQL = f"SELECT *, {SQL_UTC_HOUR} AS hour FROM request_log"
+
+
 def record_count(logs: DataFrame) -> DataFrame:
     """One row: the number of rows, repeats and all-null rows included."""
     return logs.agg(count_rows().alias("record_count"))
