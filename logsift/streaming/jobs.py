@@ -24,6 +24,7 @@ from logsift.streaming import sessions as ses
 from logsift.streaming import sinks
 from logsift.streaming import windows as win
 from logsift.streaming.sources import INGESTED_SCHEMA, ingested_events
+from logsift.streaming.sources import landed_lines as landed_lines_source
 
 
 @dataclass
@@ -111,3 +112,50 @@ def distinct_lines(spark: SparkSession, landing: str, layout: StreamLayout, *, m
     sink = layout.changelog("distinct_lines")
     ing.dedupe_lines(spark, landing, sink, layout.checkpoint("distinct_lines"), max_files_per_trigger=max_files_per_trigger)
     return ing.distinct_lines_view(spark, sink)
+
+
+# The aggregations kept live over the ingested table, by changelog name.
+LIVE_AGGREGATIONS = {
+    "service_windows": win.service_error_windows,
+    "endpoint_windows": win.endpoint_latency_windows,
+    "user_hours": win.user_hour_counts,
+    "late_lines": win.late_lines_per_file,
+    "session_buckets": ses.session_buckets,
+}
+
+
+def start_live(
+    spark: SparkSession,
+    landing: str,
+    layout: StreamLayout,
+    *,
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> list:
+    """Start the ingest stream and every live aggregation as continuously running queries.
+
+    Each query triggers every ``processing_time`` and keeps its own checkpoint
+    under ``layout``, so the set can be stopped and started again at any time.
+    The current results are read with the same view functions as a bounded run
+    (``sinks.read_changelog`` over ``layout.changelog(name)``). Returns the
+    query handles.
+    """
+    sinks.use_rocksdb_state(spark)
+    parsed = ing.parse_landed(landed_lines_source(spark, landing, max_files_per_trigger=max_files_per_trigger))
+    queries = [
+        sinks.write_files(
+            parsed, layout.table, layout.checkpoint("ingest"), available_now=False, processing_time=processing_time
+        )
+    ]
+    for name, build in LIVE_AGGREGATIONS.items():
+        events = ingested_events(spark, layout.table)
+        queries.append(
+            sinks.write_changelog(
+                build(events),
+                layout.changelog(name),
+                layout.checkpoint(name),
+                available_now=False,
+                processing_time=processing_time,
+            )
+        )
+    return queries

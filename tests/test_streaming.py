@@ -155,3 +155,23 @@ def test_compacted_changelog_reads_the_same(spark):
     assert {(r.window_start, r.request_count) for r in full.collect()} == {
         (T0, 3), (T0 + dt.timedelta(minutes=5), 1)
     }
+
+
+def test_live_queries_start_and_stop(spark):
+    from logsift.streaming import sinks
+    from logsift.streaming import windows as win
+
+    run = work_dir(spark, "test_stream_live")
+    landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
+    land(spark, landing, "a.jsonl", T0, [line(T0, 1, level="ERROR"), line(T0, 2)])
+    # The ingested table must exist before the live aggregations can follow it.
+    jobs.run_ingest(spark, f"{landing}/*", layout)
+    queries = jobs.start_live(spark, f"{landing}/*", layout, processing_time="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    windows = sinks.read_changelog(spark, layout.changelog("service_windows"), win.SERVICE_WINDOW_KEY).collect()
+    assert [(r.request_count, r.error_count) for r in windows] == [(2, 1)]
