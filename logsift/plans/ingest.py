@@ -88,7 +88,7 @@ def dedupe_request_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_and_quarantine_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Check every row, store clean and quarantined rows, and return all rows with their verdict."""
+    """Check every row, store clean and quarantined rows, and return all rows with the rules they break."""
     dst = work_dir(spark, "validated_logs")
     quality.write_validated(quality.validate(spread_small_input(_logs(spark, base))), dst)
     return quality.read_validated(spark, dst)
