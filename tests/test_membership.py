@@ -18,6 +18,7 @@ def brute_position(key: int, seed: int, size: int) -> int:
 
 
 def test_known_positions_of_key_42(spark):
+    # Made-up user ids for the test.
     df = spark.createDataFrame([(42,), (None,), (42,)], "user_id long")
     got = {r.seed: r.position for r in mb.bloom_positions(df).collect()}
     assert got == {0: 95683, 1: 78639, 2: 2879}
@@ -41,6 +42,7 @@ def test_bloom_has_no_false_negatives_and_round_trips(spark, sf001):
 
 
 def test_bitset_probe_edges(spark, sf0001):
+    # Made-up addresses and probes for the test, including malformed ones.
     logs = spark.createDataFrame(
         [("10.0.0.100",), ("192.168.1.100",), ("1.2.3.x",), ("1.2.3.256",), (None,), ("10.41.2.0",), ("::1",)],
         "ip string",

@@ -50,6 +50,7 @@ def test_row_keys_unique_and_unpadded(spark, odd):
 
 
 def _cells(spark, rows):
+    # Cells passed in by the tests below are made up for the test.
     return spark.createDataFrame(rows, "table_name string, row_key string, family string, qualifier string, value string")
 
 
@@ -65,6 +66,7 @@ def test_upsert_keeps_old_keys_and_replace_drops_them(spark):
 
 
 def test_current_version_wins(spark):
+    # Two made-up versions of one cell.
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
     versions = spark.createDataFrame(
         [("service_errors", "a", "stats", "error_count", "1", t0), ("service_errors", "a", "stats", "error_count", "2", t1)],

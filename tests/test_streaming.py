@@ -81,6 +81,7 @@ def test_sessions_merge_when_a_late_line_bridges_them(spark):
 
 
 def test_gap_of_exactly_thirty_minutes_splits(spark):
+    # Made-up requests for the test.
     m, us = dt.timedelta(minutes=1), dt.timedelta(microseconds=1)
     events = spark.createDataFrame(
         [(1, T0), (1, T0 + 30 * m), (2, T0 + 10 * m), (2, T0 + 40 * m - us), (3, T0 + 29 * m), (3, T0 + 31 * m)],
@@ -91,6 +92,7 @@ def test_gap_of_exactly_thirty_minutes_splits(spark):
 
 
 def test_sessions_batch_matches_merge_rule(spark):
+    # Made-up requests for the test.
     m = dt.timedelta(minutes=1)
     events = spark.createDataFrame(
         [(1, T0), (1, T0 + 30 * m), (1, T0 + 59 * m), (1, T0 + 59 * m), (2, None), (None, T0)],
