@@ -48,3 +48,13 @@ def test_batch_jobs_use_no_python_functions(spark, job):
 def test_account_join_is_broadcast_after_its_size_check(spark):
     plan = plan_of(reports.enrich_logs_with_accounts(spark, scale_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_cluster_settings_scale_with_input():
+    from logsift.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3)
+    large = cluster_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
