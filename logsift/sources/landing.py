@@ -63,18 +63,35 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_files(spark: SparkSession, path: str, *, path_glob: str = "*.jsonl") -> DataFrame:
-    """Landed files read straight from storage: file name and line text per line.
-
-    An unreadable file fails the job rather than being skipped.
+    """Landed files read straight from storage as landed lines.
+
+    Each file is read whole (as bytes, decoded as UTF-8) and split at newlines,
+    which numbers its lines exactly (1-based); a carriage return before a
+    newline stays part of the line, and the empty text after a final newline is
+    not a line. The landing time is the file's modification time. Log files are
+    bounded in size (a file must stay under 2 GB), so one file per task is cheap;
+    an unreadable file fails the job.
     """
-    return (
-        spark.read.option("ignoreCorruptFiles", "false")
+    files = (
+        spark.read.format("binaryFile")
+        .option("ignoreCorruptFiles", "false")
         .option("ignoreMissingFiles", "false")
         .option("pathGlobFilter", path_glob)
         .option("recursiveFileLookup", "true")
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+        .load(path)
+        .select(
+            F.col("path").alias("file_name"),
+            F.col("modificationTime").alias("landed_at"),
+            F.decode("content", "UTF-8").alias("value"),
+        )
+    )
+    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
+        F.col("value")
+    )
+    lines = files.where(F.length("value") > 0).select(
+        "file_name", "landed_at", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     )
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "landed_at", "line")
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:

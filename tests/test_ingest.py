@@ -170,3 +170,26 @@ def test_json_files_convert_back_to_the_same_table(spark, odd):
     assert landing.convert_json_logs(spark, files, dst) == logs.count()
     back = spark.read.parquet(dst)
     assert back.exceptAll(logs).count() == 0 and logs.exceptAll(back).count() == 0
+
+
+def test_landing_files_are_numbered_line_by_line(spark, tmp_path):
+    # Made-up landed file content for the test: blank lines, a carriage return, no final newline.
+    content = '{"level":"INFO"}\r\n\n{"level":"ERROR"}\n  \n{broken'
+    folder = tmp_path / "landing" / "2026" / "03"
+    folder.mkdir(parents=True)
+    (folder / "app-1.jsonl").write_text(content, encoding="utf-8")
+    (folder / "app-2.jsonl").write_text("{}\n", encoding="utf-8")
+    (folder / "notes.txt").write_text("not a log\n", encoding="utf-8")
+    lines = landing.read_landing_files(spark, str(tmp_path / "landing"))
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("app-1.jsonl", 1, '{"level":"INFO"}\r'),
+        ("app-1.jsonl", 2, ""),
+        ("app-1.jsonl", 3, '{"level":"ERROR"}'),
+        ("app-1.jsonl", 4, "  "),
+        ("app-1.jsonl", 5, "{broken"),
+        ("app-2.jsonl", 1, "{}"),
+    ]
+    manifest = {r.file_name.rsplit("/", 1)[-1]: r for r in landing.file_manifest(lines).collect()}
+    assert manifest["app-1.jsonl"].size_bytes == len(content.encode()) + 1
+    assert (manifest["app-1.jsonl"].line_count, manifest["app-1.jsonl"].blank_lines) == (5, 2)
