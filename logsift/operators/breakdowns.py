@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import (
+    MICROS_PER_HOUR,
     count_errors,
     count_rows,
     is_ipv4,
@@ -389,3 +390,50 @@ SELECT endpoint, day, request_count, p95_response_time,
        p95_response_time - lag(p95_response_time) OVER (PARTITION BY endpoint ORDER BY day) AS p95_change
 FROM joined
 """
+
+
+def error_budget_burn(logs: DataFrame, target_success_pct: float = 99.0) -> DataFrame:
+    """Per service and UTC clock hour: error-budget burn over the last 1 and 6 hours.
+
+    The error budget is the share of requests allowed to fail, ``100 -
+    target_success_pct`` percent. A burn rate is the error rate of a window
+    divided by that budget: 1 spends the budget exactly, above 1 spends it early.
+    The 6-hour window covers the hour and the five clock hours before it.
+    Hourly totals are aggregated first; the rolling sum then runs per service over
+    at most 24 rows a day. Rows without a timestamp are left out.
+    """
+    budget = 100.0 - target_success_pct
+    hourly = (
+        logs.where(F.col("timestamp").isNotNull())
+        .groupBy("service", utc_hour_start("timestamp").alias("bucket_start"))
+        .agg(count_rows().alias("request_count"), count_errors().alias("error_count"))
+    )
+    six_hours = (
+        Window.partitionBy("service")
+        .orderBy(F.unix_micros("bucket_start"))
+        .rangeBetween(-5 * MICROS_PER_HOUR, 0)
+    )
+    return hourly.select(
+        "service",
+        "bucket_start",
+        "request_count",
+        "error_count",
+        (percent("error_count", "request_count") / F.lit(budget)).alias("burn_rate_1h"),
+        (percent(F.sum("error_count").over(six_hours), F.sum("request_count").over(six_hours)) / F.lit(budget)).alias(
+            "burn_rate_6h"
+        ),
+    )
+
+
+# The same report for the default target of 99% success (a 1% error budget).
+ERROR_BUDGET_BURN_SQL = """
+WITH hourly AS (
+  SELECT service, timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS bucket_start,
+         count(*) AS request_count, count(*) FILTER (WHERE level = 'ERROR') AS error_count
+  FROM request_log WHERE "timestamp" IS NOT NULL GROUP BY 1, 2)
+SELECT service, bucket_start, request_count, error_count,
+       error_count::DOUBLE / request_count * 100 / 1.0 AS burn_rate_1h,
+       (sum(error_count) OVER w)::DOUBLE / (sum(request_count) OVER w) * 100 / 1.0 AS burn_rate_6h
+FROM hourly
+WINDOW w AS (PARTITION BY service ORDER BY bucket_start RANGE BETWEEN INTERVAL 5 HOURS PRECEDING AND CURRENT ROW)
+"""

@@ -151,6 +151,10 @@ def endpoint_p95_day_over_day(spark: SparkSession, base: str) -> DataFrame:
     return breakdowns.endpoint_p95_day_over_day(_logs(spark, base))
 
 
+def error_budget_burn(spark: SparkSession, base: str) -> DataFrame:
+    return breakdowns.error_budget_burn(_logs(spark, base))
+
+
 def enrich_logs_with_accounts(spark: SparkSession, base: str) -> DataFrame:
     return enrich.enrich_logs_with_accounts(_logs(spark, base), read_named(spark, base, "accounts"))
 

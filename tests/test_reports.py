@@ -39,6 +39,7 @@ CASES = [
     (jobs.ip_subnet_traffic, breakdowns.IP_SUBNET_TRAFFIC_SQL, False),
     (jobs.status_class_trend, breakdowns.STATUS_CLASS_TREND_SQL, False),
     (jobs.endpoint_p95_day_over_day, breakdowns.ENDPOINT_P95_DAY_OVER_DAY_SQL, False),
+    (jobs.error_budget_burn, breakdowns.ERROR_BUDGET_BURN_SQL, False),
     (jobs.enrich_logs_with_accounts, enrich.ENRICH_LOGS_WITH_ACCOUNTS_SQL, False),
     (jobs.account_tier_traffic, enrich.ACCOUNT_TIER_TRAFFIC_SQL, False),
     (jobs.orphan_user_requests, enrich.ORPHAN_USER_REQUESTS_SQL, False),
