@@ -108,3 +108,16 @@ def test_write_analysis_reports_folders(spark, sf0001):
     assert total == logs.count()
     se = out.where("report = 'service_errors'")
     assert se.where("error_rate IS NULL OR avg_response_time IS NOT NULL").count() == 0
+
+
+def test_reopened_store_keeps_its_tables(spark, sf0001):
+    versions = spark.read.parquet(f"{sf0001}/serving_cells.parquet")
+    base = work_dir(spark, "test_reopen")
+    first = sv.ServingStore(spark, base)
+    first.ensure_tables()
+    first.load_export(versions)
+    before = sorted(first.current().collect(), key=repr)
+    again = sv.ServingStore(spark, base)
+    again.ensure_tables()
+    assert again.snapshots() == first.snapshots()
+    assert sorted(again.current().collect(), key=repr) == before
