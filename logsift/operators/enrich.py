@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import count_errors, count_rows, percent
+from logsift.functions.columns import MICROS_PER_DAY, count_errors, count_rows, percent, utc_date
 from logsift.schema import LOG_FIELDS
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -109,3 +109,65 @@ SELECT user_id, count(*) AS request_count, min("timestamp") AS first_seen, max("
 FROM request_log WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM accounts WHERE user_id IS NOT NULL)
 GROUP BY user_id
 """
+
+
+def account_first_day_activity(
+    logs: DataFrame, accounts: DataFrame, min_day_share: float = 0.01, **join_options
+) -> DataFrame:
+    """Per account that signed up while the logs were recorded: its first 24 hours of traffic.
+
+    Logging starts at the first UTC day holding at least ``min_day_share`` of the
+    busiest day's requests (so a few stray timestamps, such as 1970 ones, do not
+    move it) and ends at the latest request; an account signed up in that
+    period when its ``created_at`` falls in it. Its first day is
+    ``[created_at, created_at + 24 hours)``. The account table is joined by user
+    id (see ``join_dimension``) and rows outside the first day are dropped before
+    aggregating, so every qualifying account gets one row, with zero requests
+    when it made none. The day counts are one row per calendar day.
+    """
+    days = logs.where(F.col("timestamp").isNotNull()).groupBy(utc_date("timestamp").alias("day")).agg(
+        count_rows().alias("n")
+    )
+    busiest = days.select(F.max("n")).scalar()
+    first_day = days.where(F.col("n") >= busiest * F.lit(min_day_share)).select(F.min("day")).scalar()
+    lo = F.timestamp_micros(F.unix_date(first_day).cast("long") * F.lit(MICROS_PER_DAY))
+    hi = logs.select(F.max("timestamp")).scalar()
+    signed_up = accounts.where(F.col("created_at").between(lo, hi)).select("user_id", "created_at")
+    activity = join_dimension(
+        logs.select("user_id", "timestamp", "level", "response_time"), signed_up, "user_id", "inner", **join_options
+    )
+    in_first_day = activity.where(
+        (F.col("timestamp") >= F.col("created_at"))
+        & (F.col("timestamp") < F.col("created_at") + F.expr("INTERVAL 24 HOURS"))
+    )
+    per_user = in_first_day.groupBy("user_id").agg(
+        count_rows().alias("request_count"),
+        count_errors().alias("error_count"),
+        F.avg("response_time").alias("avg_response_time"),
+    )
+    return (
+        signed_up.join(per_user, on="user_id", how="left")
+        .select(
+            "user_id",
+            "created_at",
+            F.coalesce("request_count", F.lit(0)).alias("request_count"),
+            F.coalesce("error_count", F.lit(0)).alias("error_count"),
+            "avg_response_time",
+        )
+    )
+
+
+ACCOUNT_FIRST_DAY_ACTIVITY_SQL = """
+WITH days AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS n
+              FROM request_log WHERE "timestamp" IS NOT NULL GROUP BY 1),
+period AS (SELECT timezone('UTC', CAST((SELECT min(day) FROM days WHERE n >= (SELECT max(n) FROM days) * 0.01) AS TIMESTAMP)) AS lo,
+                  (SELECT max("timestamp") FROM request_log) AS hi),
+signed_up AS (SELECT a.user_id, a.created_at FROM accounts a, period p WHERE a.created_at BETWEEN p.lo AND p.hi)
+SELECT s.user_id, s.created_at,
+       count(l.user_id) AS request_count,
+       count(l.user_id) FILTER (WHERE l.level = 'ERROR') AS error_count,
+       avg(l.response_time) AS avg_response_time
+FROM signed_up s LEFT JOIN request_log l
+  ON l.user_id = s.user_id AND l."timestamp" >= s.created_at AND l."timestamp" < s.created_at + INTERVAL 24 HOURS
+GROUP BY s.user_id, s.created_at
+"""

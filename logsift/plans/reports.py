@@ -167,6 +167,10 @@ def orphan_user_requests(spark: SparkSession, base: str) -> DataFrame:
     return enrich.orphan_user_requests(_logs(spark, base), read_named(spark, base, "accounts"))
 
 
+def account_first_day_activity(spark: SparkSession, base: str) -> DataFrame:
+    return enrich.account_first_day_activity(_logs(spark, base), read_named(spark, base, "accounts"))
+
+
 def overview_kpis(spark: SparkSession, base: str) -> DataFrame:
     logs = _logs(spark, base)
     return dashboard.overview_kpis(reports.region_traffic(logs), reports.service_errors(logs))

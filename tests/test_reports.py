@@ -43,6 +43,7 @@ CASES = [
     (jobs.enrich_logs_with_accounts, enrich.ENRICH_LOGS_WITH_ACCOUNTS_SQL, False),
     (jobs.account_tier_traffic, enrich.ACCOUNT_TIER_TRAFFIC_SQL, False),
     (jobs.orphan_user_requests, enrich.ORPHAN_USER_REQUESTS_SQL, False),
+    (jobs.account_first_day_activity, enrich.ACCOUNT_FIRST_DAY_ACTIVITY_SQL, False),
     (jobs.overview_kpis, dashboard.OVERVIEW_KPIS_SQL, False),
     (jobs.region_share, dashboard.REGION_SHARE_SQL, False),
     (jobs.service_error_rates, dashboard.SERVICE_ERROR_RATES_SQL, True),
