@@ -136,10 +136,12 @@ def start_live(
 
     Each query triggers every ``processing_time`` and keeps its own checkpoint
     under ``layout``, so the set can be stopped and started again at any time.
-    The current results are read with the same view functions as a bounded run
-    (``sinks.read_changelog`` over ``layout.changelog(name)``). Returns the
-    query handles.
+    One bounded ingest pass runs first, so the ingested table the aggregations
+    follow exists before they start. The current results are read with the same
+    view functions as a bounded run (``sinks.read_changelog`` over
+    ``layout.changelog(name)``). Returns the query handles.
     """
+    run_ingest(spark, landing, layout, max_files_per_trigger=max_files_per_trigger)
     sinks.use_rocksdb_state(spark)
     parsed = ing.parse_landed(landed_lines_source(spark, landing, max_files_per_trigger=max_files_per_trigger))
     queries = [

@@ -166,8 +166,6 @@ def test_live_queries_start_and_stop(spark):
     run = work_dir(spark, "test_stream_live")
     landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
     land(spark, landing, "a.jsonl", T0, [line(T0, 1, level="ERROR"), line(T0, 2)])
-    # The ingested table must exist before the live aggregations can follow it.
-    jobs.run_ingest(spark, f"{landing}/*", layout)
     queries = jobs.start_live(spark, f"{landing}/*", layout, processing_time="1 second")
     try:
         for q in queries:
