@@ -58,3 +58,12 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_exact_percentiles_shuffle_a_histogram_not_raw_groups(spark):
+    plan = plan_of(reports.response_time_metrics_exact(spark, scale_dir("sf0.01")))
+    # One exchange for the (endpoint, latency) histogram, one for the per-endpoint running sum;
+    # the final aggregate reuses the second partitioning.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "percentile" not in plan.lower()
+    assert "partial_count" in plan
