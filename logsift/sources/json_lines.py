@@ -32,6 +32,12 @@ _PARSE_SCHEMA = T.StructType(RAW_JSON_SCHEMA.fields + [T.StructField(_BAD, T.Str
 
 WARN_PHRASES = T.ArrayType(T.StringType())
 
+# A JSON array whose elements are all strings (possibly none). Each string is
+# quote, then non-quote non-backslash characters or escape pairs, then quote, so
+# matching takes linear time.
+_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+STRING_ARRAY = rf"^\s*\[\s*(?:{_JSON_STRING}\s*(?:,\s*{_JSON_STRING}\s*)*)?\]\s*$"
+
 
 def is_blank(line: str | Column = "line") -> Column:
     """True for an empty line or one of white space only (\\r included)."""
@@ -88,7 +94,7 @@ def parse_warn_detail(text: str | Column = "warn_detail") -> Column:
     list); anything else (a plain string, a number, null) gives null.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(F.ltrim(c).startswith("["), F.from_json(c, WARN_PHRASES))
+    return F.when(c.rlike(STRING_ARRAY), F.from_json(c, WARN_PHRASES))
 
 
 def read_json_logs(spark: SparkSession, path: str, *, path_glob: str | None = None) -> DataFrame:

@@ -193,3 +193,11 @@ def test_landing_files_are_numbered_line_by_line(spark, tmp_path):
     manifest = {r.file_name.rsplit("/", 1)[-1]: r for r in landing.file_manifest(lines).collect()}
     assert manifest["app-1.jsonl"].size_bytes == len(content.encode()) + 1
     assert (manifest["app-1.jsonl"].line_count, manifest["app-1.jsonl"].blank_lines) == (5, 2)
+
+
+def test_warn_detail_must_be_an_array_of_strings(spark):
+    # Made-up warn_detail texts for the test.
+    texts = ['["a","b"]', '[1,"a"]', "[]", '"solo"', '["a\\"b"]', "[null]", '["x"] junk', None]
+    df = spark.createDataFrame([(t,) for t in texts], "warn_detail string")
+    got = [r.p for r in df.select(parse_warn_detail("warn_detail").alias("p")).collect()]
+    assert got == [["a", "b"], None, [], None, ['a"b'], None, None, None]
