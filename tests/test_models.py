@@ -99,3 +99,16 @@ def test_user_clusters_cover_users_and_reload(spark, sf001):
     assert len(a) == users and len(set(a.values())) == models.CLUSTER_K
     out = jobs.user_behavior_clusters(spark, sf001)
     assert out.count() == users
+
+
+def test_unseen_combination_falls_back_to_its_service(spark, sf0001):
+    import datetime as dt
+
+    logs = spark.read.parquet(f"{sf0001}/request_log.parquet")
+    model, services = models.train_error_risk(logs)
+    # A made-up request on an endpoint never seen in training.
+    row = logs.where("service = 'billing-service'").limit(1).withColumn("endpoint", F.lit("/v9/never-seen"))
+    row = row.withColumn("timestamp", F.lit(dt.datetime(2026, 3, 5, 12, 0)))
+    scored = models.score_error_risk(row, model, services).first()
+    expected = services.where("service = 'billing-service'").first().service_probability
+    assert scored.error_probability == pytest.approx(expected)
