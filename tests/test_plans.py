@@ -67,3 +67,17 @@ def test_exact_percentiles_shuffle_a_histogram_not_raw_groups(spark):
     assert plan.count("Exchange hashpartitioning") == 2
     assert "percentile" not in plan.lower()
     assert "partial_count" in plan
+
+
+def test_streaming_state_is_bounded_by_watermarks(spark, tmp_path):
+    from logsift.streaming import ingest, sessions, windows
+    from logsift.streaming.sources import ingested_events, landed_lines
+
+    events = ingested_events(spark, str(tmp_path))
+    for build in (windows.service_error_windows, windows.endpoint_latency_windows, windows.user_hour_counts,
+                  windows.late_lines_per_file, sessions.session_buckets):
+        plan = build(events)._jdf.queryExecution().analyzed().toString()
+        assert "EventTimeWatermark" in plan, build.__name__
+    parsed = ingest.parse_landed(landed_lines(spark, str(tmp_path)))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert "EventTimeWatermark" in plan and "DeduplicateWithinWatermark" in plan
