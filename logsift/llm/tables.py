@@ -1,0 +1,19 @@
+"""Intermediate tables kept in shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from logsift.session import work_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    The table outlives any executor, later steps don't repeat the work behind it,
+    and Spark knows its size: it broadcasts the table in a join when it is small
+    and splits hot keys of a shuffled join when it isn't.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
