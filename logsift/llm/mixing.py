@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.llm.columns import WORD
 from logsift.llm.tables import stored
 
-#: A word: anything between ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
 #: Bits of a document's hash that one histogram resolves, and histograms in a row.
 _BITS, _LEVELS = 12, 3
 
