@@ -20,7 +20,7 @@ _ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
 
 # A canonical dotted IPv4 address: four decimal parts from 0 to 255.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -83,7 +83,7 @@ def last_octet(ip: str | Column) -> Column:
     """
     c = col_of(ip)
     tail = F.substring_index(c, ".", -1)
-    value = F.when(c.contains(".") & tail.rlike(r"^[0-9]{1,3}$"), tail.cast("int"))
+    value = F.when(c.contains(".") & tail.rlike(r"^[0-9]{1,3}\z"), tail.cast("int"))
     return F.when(value <= 255, value)
 
 

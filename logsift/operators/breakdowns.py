@@ -25,6 +25,7 @@ from logsift.functions.columns import (
 from logsift.operators.latency import exact_percentile_per_group, latency_profile
 from logsift.operators.reports import SQL_UTC_HOUR, _exact_percentiles_sql
 from logsift.sources.json_lines import parse_warn_detail
+from logsift.sources.tables import stored
 
 # UTC calendar date in DuckDB SQL, independent of the DuckDB time zone.
 SQL_UTC_DATE = 'CAST(timezone(\'UTC\', "timestamp") AS DATE)'
@@ -290,12 +291,11 @@ FROM request_log GROUP BY ip
 def slow_request_outliers(logs: DataFrame) -> DataFrame:
     """Every row slower than the exact p99 latency of its own endpoint.
 
-    The per-endpoint p99 table has one row per endpoint value; adaptive
-    execution sees its real size after the aggregation and broadcasts it, so
-    the log side is streamed without a shuffle. A null endpoint is matched
-    null-safely as its own group.
+    The per-endpoint p99 table is stored first. Spark then knows that it is small and
+    broadcasts it, so the log side is streamed without a shuffle. A null endpoint is
+    matched null-safely as its own group.
     """
-    p99 = exact_percentile_per_group(logs, ["endpoint"], 99, "endpoint_p99")
+    p99 = stored(exact_percentile_per_group(logs, ["endpoint"], 99, "endpoint_p99"), "endpoint_p99")
     joined = logs.join(p99.withColumnRenamed("endpoint", "_ep"), logs["endpoint"].eqNullSafe(F.col("_ep")))
     return joined.where(F.col("response_time") > F.col("endpoint_p99")).drop("_ep")
 
@@ -364,7 +364,7 @@ def endpoint_p95_day_over_day(logs: DataFrame) -> DataFrame:
     dated = logs.where(F.col("timestamp").isNotNull()).withColumn("day", utc_date("timestamp"))
     daily = latency_profile(dated, ["endpoint", "day"], (95,), with_mean=False)
     order = Window.partitionBy("endpoint").orderBy("day")
-    previous = F.lag("p95_response_time").over(order)
+    previous = F.last("p95_response_time", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
     return daily.select(
         "endpoint",
         "day",
@@ -386,8 +386,8 @@ pct AS (SELECT endpoint, day, max(CASE WHEN rn = (95 * n + 99) // 100 THEN respo
 joined AS (SELECT b.endpoint, b.day, b.request_count, CAST(p.p95 AS INTEGER) AS p95_response_time
            FROM base b LEFT JOIN pct p ON b.endpoint IS NOT DISTINCT FROM p.endpoint AND b.day = p.day)
 SELECT endpoint, day, request_count, p95_response_time,
-       lag(p95_response_time) OVER (PARTITION BY endpoint ORDER BY day) AS previous_p95,
-       p95_response_time - lag(p95_response_time) OVER (PARTITION BY endpoint ORDER BY day) AS p95_change
+       lag(p95_response_time IGNORE NULLS) OVER (PARTITION BY endpoint ORDER BY day) AS previous_p95,
+       p95_response_time - lag(p95_response_time IGNORE NULLS) OVER (PARTITION BY endpoint ORDER BY day) AS p95_change
 FROM joined
 """
 

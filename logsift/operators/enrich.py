@@ -1,11 +1,8 @@
 """Joining the logs to the accounts dimension.
 
-The account table is small today, but nothing guarantees it stays small, so
-``join_dimension`` counts it before deciding: under ``broadcast_rows`` it is
-broadcast and the log side streams through without a shuffle; above it, the
-join is a shuffle join in which the dimension is replicated ``salt_buckets``
-times and each log row picks one replica, so a hot key (one account making a
-large share of all requests) is spread over many tasks instead of one.
+These are plain joins: Spark broadcasts the accounts while they are small and
+otherwise shuffles both sides, splitting hot keys such as one account that makes a
+large share of all requests.
 """
 
 from __future__ import annotations
@@ -13,42 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import MICROS_PER_DAY, count_errors, count_rows, percent, utc_date
+from logsift.functions.columns import count_errors, count_rows, percent
 from logsift.schema import LOG_FIELDS
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_SALT_BUCKETS = 32
-
 ACCOUNT_COLUMNS = ["account_name", "tier", "home_region", "is_internal"]
 
 
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    *,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """Equi-join ``facts`` to a dimension whose ``key`` is unique.
-
-    A null fact key matches nothing. Broadcast is used only after counting the
-    dimension's rows; otherwise a salted shuffle join keeps hot keys balanced.
-    """
-    dim_rows = dim.count()
-    if dim_rows <= broadcast_rows:
-        return facts.join(F.broadcast(dim), on=key, how=how)
-    salt = "_salt"
-    salted_facts = facts.withColumn(salt, F.floor(F.rand(17) * salt_buckets).cast("int"))
-    replicated = dim.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_facts.join(replicated, on=[key, salt], how=how).drop(salt)
-
-
-def enrich_logs_with_accounts(logs: DataFrame, accounts: DataFrame, **join_options) -> DataFrame:
+def enrich_logs_with_accounts(logs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every log row, unchanged, with its account's name, tier, home region and internal flag."""
     dim = accounts.select("user_id", *ACCOUNT_COLUMNS)
-    return join_dimension(logs, dim, "user_id", "left", **join_options).select(*LOG_FIELDS, *ACCOUNT_COLUMNS)
+    return logs.join(dim, "user_id", "left").select(*LOG_FIELDS, *ACCOUNT_COLUMNS)
 
 
 ENRICH_LOGS_WITH_ACCOUNTS_SQL = """
@@ -57,12 +28,10 @@ FROM request_log l LEFT JOIN accounts a ON l.user_id = a.user_id
 """
 
 
-def account_tier_traffic(logs: DataFrame, accounts: DataFrame, **join_options) -> DataFrame:
+def account_tier_traffic(logs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Traffic, errors, latency and distinct users per account tier (null: unknown or no account)."""
     dim = accounts.select("user_id", "tier")
-    joined = join_dimension(
-        logs.select("user_id", "level", "response_time"), dim, "user_id", "left", **join_options
-    )
+    joined = logs.select("user_id", "level", "response_time").join(dim, "user_id", "left")
     return (
         joined.groupBy("tier")
         .agg(
@@ -111,31 +80,14 @@ GROUP BY user_id
 """
 
 
-def account_first_day_activity(
-    logs: DataFrame, accounts: DataFrame, min_day_share: float = 0.01, **join_options
-) -> DataFrame:
-    """Per account that signed up while the logs were recorded: its first 24 hours of traffic.
+def account_first_day_activity(logs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account with a known sign-up time: its traffic in the 24 hours from then on.
 
-    Logging starts at the first UTC day holding at least ``min_day_share`` of the
-    busiest day's requests (so a few stray timestamps, such as 1970 ones, do not
-    move it) and ends at the latest request; an account signed up in that
-    period when its ``created_at`` falls in it. Its first day is
-    ``[created_at, created_at + 24 hours)``. The account table is joined by user
-    id (see ``join_dimension``) and rows outside the first day are dropped before
-    aggregating, so every qualifying account gets one row, with zero requests
-    when it made none. The day counts are one row per calendar day.
+    Every such account has one row, with no requests if none were logged in that time.
+    Rows outside the first day are dropped before aggregating.
     """
-    days = logs.where(F.col("timestamp").isNotNull()).groupBy(utc_date("timestamp").alias("day")).agg(
-        count_rows().alias("n")
-    )
-    busiest = days.select(F.max("n")).scalar()
-    first_day = days.where(F.col("n") >= busiest * F.lit(min_day_share)).select(F.min("day")).scalar()
-    lo = F.timestamp_micros(F.unix_date(first_day).cast("long") * F.lit(MICROS_PER_DAY))
-    hi = logs.select(F.max("timestamp")).scalar()
-    signed_up = accounts.where(F.col("created_at").between(lo, hi)).select("user_id", "created_at")
-    activity = join_dimension(
-        logs.select("user_id", "timestamp", "level", "response_time"), signed_up, "user_id", "inner", **join_options
-    )
+    signed_up = accounts.where(F.col("created_at").isNotNull()).select("user_id", "created_at")
+    activity = logs.select("user_id", "timestamp", "level", "response_time").join(signed_up, "user_id")
     in_first_day = activity.where(
         (F.col("timestamp") >= F.col("created_at"))
         & (F.col("timestamp") < F.col("created_at") + F.expr("INTERVAL 24 HOURS"))
@@ -145,29 +97,22 @@ def account_first_day_activity(
         count_errors().alias("error_count"),
         F.avg("response_time").alias("avg_response_time"),
     )
-    return (
-        signed_up.join(per_user, on="user_id", how="left")
-        .select(
-            "user_id",
-            "created_at",
-            F.coalesce("request_count", F.lit(0)).alias("request_count"),
-            F.coalesce("error_count", F.lit(0)).alias("error_count"),
-            "avg_response_time",
-        )
+    return signed_up.join(per_user, on="user_id", how="left").select(
+        "user_id",
+        "created_at",
+        F.coalesce("request_count", F.lit(0)).alias("request_count"),
+        F.coalesce("error_count", F.lit(0)).alias("error_count"),
+        "avg_response_time",
     )
 
 
 ACCOUNT_FIRST_DAY_ACTIVITY_SQL = """
-WITH days AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS n
-              FROM request_log WHERE "timestamp" IS NOT NULL GROUP BY 1),
-period AS (SELECT timezone('UTC', CAST((SELECT min(day) FROM days WHERE n >= (SELECT max(n) FROM days) * 0.01) AS TIMESTAMP)) AS lo,
-                  (SELECT max("timestamp") FROM request_log) AS hi),
-signed_up AS (SELECT a.user_id, a.created_at FROM accounts a, period p WHERE a.created_at BETWEEN p.lo AND p.hi)
-SELECT s.user_id, s.created_at,
+SELECT a.user_id, a.created_at,
        count(l.user_id) AS request_count,
        count(l.user_id) FILTER (WHERE l.level = 'ERROR') AS error_count,
        avg(l.response_time) AS avg_response_time
-FROM signed_up s LEFT JOIN request_log l
-  ON l.user_id = s.user_id AND l."timestamp" >= s.created_at AND l."timestamp" < s.created_at + INTERVAL 24 HOURS
-GROUP BY s.user_id, s.created_at
+FROM accounts a LEFT JOIN request_log l
+  ON l.user_id = a.user_id AND l."timestamp" >= a.created_at AND l."timestamp" < a.created_at + INTERVAL 24 HOURS
+WHERE a.created_at IS NOT NULL
+GROUP BY a.user_id, a.created_at
 """

@@ -130,19 +130,34 @@ def train_latency_baseline(logs: DataFrame) -> DataFrame:
     )
 
 
+def _endpoint_baseline(baseline: DataFrame) -> DataFrame:
+    """Normal latency per endpoint over all hours, combined from the hourly counts, means and spreads."""
+    rows, mean = F.col("baseline_rows"), F.col("log_mean")
+    squares = F.coalesce((rows - 1) * F.col("log_std") ** 2, F.lit(0.0)) + rows * mean**2
+    sums = baseline.groupBy("endpoint").agg(
+        F.sum(rows).alias("n"), F.sum(rows * mean).alias("total"), F.sum(squares).alias("squares")
+    )
+    mean = F.col("total") / F.col("n")
+    spread = F.greatest(F.col("squares") - F.col("n") * mean**2, F.lit(0.0))
+    return sums.select("endpoint", mean.alias("all_mean"), F.sqrt(F.try_divide(spread, F.col("n") - 1)).alias("all_std"))
+
+
 def flag_latency_anomalies(logs: DataFrame, baseline: DataFrame, z: float = ANOMALY_Z, min_rows: int = MIN_BASELINE_ROWS) -> DataFrame:
-    """Requests far outside their endpoint-hour baseline, or with an invalid latency.
+    """Requests far outside their endpoint's usual latency for the hour, or with an invalid latency.
 
-    A request is flagged when its log latency is more than ``z`` standard
-    deviations from the baseline mean (baselines of at least ``min_rows`` rows
-    only), or when its latency is negative. Adds the expected latency, the
-    upper bound of normal, the z-score and the reason.
+    A request is flagged when its log latency is more than ``z`` standard deviations
+    from the baseline mean, or when its latency is negative. Hours with fewer than
+    ``min_rows`` rows use the endpoint's baseline over all hours. Adds the expected
+    latency, the upper bound of normal, the z-score and the reason.
     """
     featured = logs.withColumn("hour", utc_hour("timestamp"))
     joined = _null_safe_join(featured, baseline, ["endpoint", "hour"])
-    usable = (F.col("baseline_rows") >= min_rows) & (F.col("log_std") > 0)
-    score = F.when(usable & (F.col("response_time") >= 0), (_log_latency() - F.col("log_mean")) / F.col("log_std"))
-    scored = joined.withColumn("z_score", score)
+    joined = _null_safe_join(joined, _endpoint_baseline(baseline), ["endpoint"])
+    full = F.coalesce((F.col("baseline_rows") >= min_rows) & (F.col("log_std") > 0), F.lit(False))
+    joined = joined.withColumn("log_mean", F.when(full, F.col("log_mean")).otherwise(F.col("all_mean")))
+    joined = joined.withColumn("log_std", F.when(full, F.col("log_std")).otherwise(F.col("all_std")))
+    usable = (F.col("log_std") > 0) & (F.col("response_time") >= 0)
+    scored = joined.withColumn("z_score", F.when(usable, (_log_latency() - F.col("log_mean")) / F.col("log_std")))
     reason = (
         F.when(F.col("response_time") < 0, F.lit("invalid_latency"))
         .when(F.col("z_score") > z, F.lit("slow"))
@@ -165,26 +180,17 @@ def flag_latency_anomalies(logs: DataFrame, baseline: DataFrame, z: float = ANOM
 # ---------------------------------------------------------------- user clusters
 
 CLUSTER_K = 4
-MAX_MIX_SERVICES = 8
 
 
-def user_features(logs: DataFrame, max_services: int = MAX_MIX_SERVICES) -> tuple[DataFrame, list[str]]:
-    """Per user: request mix over the busiest services, error share, latency and volume.
+def user_features(logs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per user: request mix over all services, error share, latency and volume.
 
     Service names are compared trimmed and lower-cased here, so spelling
-    variants of one service share a mix column. The mix columns are the
-    ``max_services`` busiest names (a bounded list taken from a small aggregate).
+    variants of one service share a mix column. There is one mix column per service,
+    so their names, a small aggregate, are read on the driver.
     """
     named = logs.where(F.col("user_id").isNotNull()).withColumn("_svc", F.lower(F.trim("service")))
-    top = (
-        named.where(F.col("_svc").isNotNull())
-        .groupBy("_svc")
-        .agg(count_rows().alias("n"))
-        .orderBy(F.col("n").desc(), "_svc")
-        .limit(max_services)
-        .collect()
-    )
-    services = [r["_svc"] for r in top]
+    services = sorted(r["_svc"] for r in named.where(F.col("_svc").isNotNull()).select("_svc").distinct().collect())
     mix = [F.avg((F.col("_svc") == F.lit(s)).cast("double")).alias(f"share_{i}") for i, s in enumerate(services)]
     features = named.groupBy("user_id").agg(
         count_rows().alias("request_count"),

@@ -259,7 +259,7 @@ class ServingStore:
         (
             cells.where(F.col("table_name").isin(tables))
             .withColumn("snapshot", F.lit(snapshot).cast("long"))
-            .repartition("table_name")
+            .repartition("table_name", "row_key")
             .write.mode("append")
             .partitionBy("table_name", "snapshot")
             .parquet(self.cells_path)

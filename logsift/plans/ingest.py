@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logsift.operators import quality
 from logsift.session import use_utc, work_dir
 from logsift.sources import formats, landing
-from logsift.sources.json_lines import parse_lines, parse_warn_detail
-from logsift.sources.tables import read_named, read_request_log, spread_small_input
+from logsift.sources.json_lines import parse_lines
+from logsift.sources.tables import read_named, read_request_log
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -29,12 +29,12 @@ def _logs(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_log_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every non-blank landed line parsed, with its file, line number and a well-formed flag."""
-    return parse_lines(spread_small_input(_lines(spark, base)), keep=["file_name", "line_no"], well_formed=True)
+    return parse_lines(_lines(spark, base), keep=["file_name", "line_no"], well_formed=True)
 
 
 def parse_log_lines_typed(spark: SparkSession, base: str) -> DataFrame:
     """As ``parse_log_lines`` with warn_detail as a list of phrases."""
-    return parse_log_lines(spark, base).withColumn("warn_detail", parse_warn_detail("warn_detail"))
+    return parse_lines(_lines(spark, base), keep=["file_name", "line_no"], well_formed=True, phrases=True)
 
 
 def convert_logs_to_parquet(spark: SparkSession, base: str) -> DataFrame:
@@ -88,9 +88,10 @@ def dedupe_request_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_and_quarantine_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Check every row, store clean and quarantined rows, and return all rows with the rules they break."""
+    """Check every row; store clean and quarantined rows and, beside them, the rows per broken rule; return all rows."""
     dst = work_dir(spark, "validated_logs")
-    quality.write_validated(quality.validate(spread_small_input(_logs(spark, base))), dst)
+    quality.write_validated(quality.validate(_logs(spark, base)), dst)
+    quality.reason_counts(quality.quarantined_rows(spark, dst)).write.parquet(f"{dst}-reasons")
     return quality.read_validated(spark, dst)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import models
 from logsift.session import use_utc, work_dir
-from logsift.sources.tables import read_named, read_request_log
+from logsift.sources.tables import read_named, read_request_log, stored
 
 
 def _logs(spark: SparkSession, base: str) -> DataFrame:
@@ -35,6 +35,6 @@ def user_behavior_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Cluster users by request mix, error share, latency and volume; save the fitted model."""
     logs = _logs(spark, base)
     features, mix = models.user_features(logs)
-    model, prepared = models.train_user_clusters(features, mix)
+    model, prepared = models.train_user_clusters(stored(features, "user_features"), mix)
     model.write().overwrite().save(work_dir(spark, "user_clusters"))
     return models.assign_clusters(model, prepared, read_named(spark, base, "accounts"))

@@ -49,17 +49,17 @@ def read_orc_logs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).orc(path)
 
 
-def write_logs_json(logs: DataFrame, dst: str, num_files: int = 10) -> None:
-    """Write the fact table as ``num_files`` JSON-lines files.
+def write_logs_json(logs: DataFrame, dst: str, num_files: int | None = 10) -> None:
+    """Write the fact table as ``num_files`` JSON-lines files, or as many as it is read in when None.
 
     Null fields are omitted and timestamps are written in UTC with six fraction
     digits, so a read with ``read_logs_json_copy`` returns the rows unchanged.
     The round-robin repartition sorts first, so a retried task writes the same
     rows again.
     """
+    rows = logs.select(*LOG_FIELDS)
     (
-        logs.select(*LOG_FIELDS)
-        .repartition(num_files)
+        (rows.repartition(num_files) if num_files else rows)
         .write.mode("overwrite")
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
@@ -164,7 +164,7 @@ def compare_formats(spark: SparkSession, logs: DataFrame, base: str) -> tuple[Da
     whose checksums must agree across formats.
     """
     paths = {"json": f"{base}/json", "parquet": f"{base}/parquet", "orc": f"{base}/orc"}
-    write_logs_json(logs, paths["json"])
+    write_logs_json(logs, paths["json"], num_files=None)
     write_parquet(logs, paths["parquet"])
     convert_to_orc(logs, paths["orc"])
     copies = [_measure(spark, fmt, path) for fmt, path in paths.items()]

@@ -5,15 +5,16 @@ A landed line is one physical line of a log file. Parsing rules:
 * a line that is empty or only white space yields no record;
 * fields are taken by JSON key; a missing key, a JSON null or a value of the
   wrong type makes only that field null; extra keys are dropped;
-* a line that is not a JSON object (truncated text, an array, a bare string)
-  yields a record whose twelve fields are all null;
+* a line that is not one JSON object (truncated text, text after the object, two
+  objects, single-quoted strings, an array, a bare string) yields a record whose
+  twelve fields are all null;
 * ``timestamp`` is ISO-8601 text (``Z``, a numeric offset, or none meaning UTC;
   0 to 6 fraction digits; ``T`` or a space); anything else becomes null;
 * ``warn_detail`` keeps the JSON text of its value, so an array stays an array
   text and a plain string stays that string.
 
-All of it runs as one ``from_json`` per line inside the JVM; no Python touches
-the rows.
+Text fields are parsed as variants, which remember the JSON type. No Python
+touches the rows.
 """
 
 from __future__ import annotations
@@ -28,15 +29,19 @@ from logsift.schema import LOG_FIELDS, RAW_JSON_SCHEMA
 _PARSED = "_record"
 _BAD = "_unparsed"
 
-_PARSE_SCHEMA = T.StructType(RAW_JSON_SCHEMA.fields + [T.StructField(_BAD, T.StringType())])
+# The raw text of these two is kept: timestamps are parsed later, and warn_detail may hold any JSON.
+_RAW_TEXT = ("timestamp", "warn_detail")
+_TEXT_FIELDS = [f.name for f in RAW_JSON_SCHEMA.fields if f.dataType == T.StringType() and f.name not in _RAW_TEXT]
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false"}
 
 WARN_PHRASES = T.ArrayType(T.StringType())
 
 # A JSON array whose elements are all strings (possibly none). Each string is
 # quote, then non-quote non-backslash characters or escape pairs, then quote, so
-# matching takes linear time.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
-STRING_ARRAY = rf"^\s*\[\s*(?:{_JSON_STRING}\s*(?:,\s*{_JSON_STRING}\s*)*)?\]\s*$"
+# matching takes linear time. Possessive quantifiers (*+, ++, ?+) keep the matcher
+# from recursing once per character, which would exhaust the stack on long phrases.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING_ARRAY = rf"^\s*+\[\s*+(?:{_JSON_STRING}\s*+(?:,\s*+{_JSON_STRING}\s*+)*+)?+\]\s*+$"
 
 
 def is_blank(line: str | Column = "line") -> Column:
@@ -45,46 +50,66 @@ def is_blank(line: str | Column = "line") -> Column:
     return c.rlike(r"^\s*$")
 
 
-def _record(line: Column) -> Column:
-    return F.from_json(line, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD})
+def _record(line: Column, phrases: bool) -> Column:
+    variants = [*_TEXT_FIELDS, "warn_detail"] if phrases else _TEXT_FIELDS
+    fields = [T.StructField(f.name, T.VariantType() if f.name in variants else f.dataType) for f in RAW_JSON_SCHEMA.fields]
+    return F.from_json(line, T.StructType([*fields, T.StructField(_BAD, T.StringType())]), _OPTIONS)
 
 
-def parsed_fields(record: Column) -> list[Column]:
+def _phrases(value: Column) -> Column:
+    """The elements of a JSON array of strings; null for any other value."""
+    found = F.try_variant_get(value, "$", "array<string>")
+    strings = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(found, lambda x: x.isNotNull())
+    return F.when(strings, found)
+
+
+def parsed_fields(record: Column, phrases: bool = False) -> list[Column]:
     """The twelve typed log fields from a parsed record struct."""
     out = []
     for name in LOG_FIELDS:
         value = record.getField(name)
         if name == "timestamp":
             value = parse_instant(value)
+        elif name in _TEXT_FIELDS:
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        elif name == "warn_detail" and phrases:
+            value = _phrases(value)
         out.append(value.alias(name))
     return out
 
 
 def is_json_object(line: Column, record: Column) -> Column:
-    """True when the line is a JSON object.
+    """True when the line is one JSON object and nothing else.
 
-    The cheap test (no corrupt-record text) settles almost every line; only lines
-    the typed parse rejected are checked again for being an object at all.
+    In brackets, such a line is an array of one element. Only lines that the typed
+    parse rejected are parsed again to see whether they are objects at all.
     """
-    return record.getField(_BAD).isNull() | F.call_function("json_object_keys", line).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    is_object = record.getField(_BAD).isNull() | F.from_json(line, "map<string,string>", _OPTIONS).isNotNull()
+    return F.coalesce(alone & is_object, F.lit(False))
 
 
-def parse_lines(lines: DataFrame, keep: list[str] | None = None, *, well_formed: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, keep: list[str] | None = None, *, well_formed: bool = False, phrases: bool = False
+) -> DataFrame:
     """Parse the ``line`` column of ``lines`` into the twelve log fields.
 
     ``keep`` names input columns carried through in front (``file_name``,
     ``line_no``). With ``well_formed`` a boolean column says whether each line
-    was a JSON object. Blank lines are dropped; every other line gives one row.
+    was a JSON object. With ``phrases`` warn_detail is the list of phrases, null
+    unless its JSON value is an array of strings. Blank lines are dropped; every
+    other line gives one row.
     """
     keep = keep or []
     staged = lines.where(~is_blank("line")).select(
-        *keep, F.col("line").alias("__line"), _record(F.col("line")).alias(_PARSED)
+        *keep, F.col("line").alias("__line"), _record(F.col("line"), phrases).alias(_PARSED)
     )
-    record = F.col(_PARSED)
+    checked = staged.select(*keep, _PARSED, is_json_object(F.col("__line"), F.col(_PARSED)).alias("__object"))
+    record = F.when(F.col("__object"), F.col(_PARSED))
     cols = [F.col(k) for k in keep]
     if well_formed:
-        cols.append(is_json_object(F.col("__line"), record).alias("well_formed"))
-    return staged.select(*cols, *parsed_fields(record))
+        cols.append(F.col("__object").alias("well_formed"))
+    return checked.select(*cols, *parsed_fields(record, phrases))
 
 
 def parse_warn_detail(text: str | Column = "warn_detail") -> Column:

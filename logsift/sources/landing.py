@@ -7,14 +7,14 @@ identifies a line. A retried delivery (``*.retry.jsonl``) is a file of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions.columns import count_rows
 from logsift.sources.json_lines import is_blank, parse_lines, read_json_logs
 from logsift.sources.formats import write_parquet
-from logsift.sources.tables import spread_small_input
+from logsift.sources.tables import stored
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -65,33 +65,36 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
 def read_landing_files(spark: SparkSession, path: str, *, path_glob: str = "*.jsonl") -> DataFrame:
     """Landed files read straight from storage as landed lines.
 
-    Each file is read whole (as bytes, decoded as UTF-8) and split at newlines,
-    which numbers its lines exactly (1-based); a carriage return before a
-    newline stays part of the line, and the empty text after a final newline is
-    not a line. The landing time is the file's modification time. Log files are
-    bounded in size (a file must stay under 2 GB), so one file per task is cheap;
-    an unreadable file fails the job.
+    Lines are numbered from 1 in each file; a carriage return before a newline stays
+    part of the line. The landing time is the file's modification time. An unreadable
+    file fails the job.
+
+    A large file is read in several blocks by different tasks. Lines are numbered
+    within their block first, and the line counts of the blocks before, a small
+    table, are then added.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("ignoreCorruptFiles", "false")
+    place = F.monotonically_increasing_id()
+    lines = (
+        spark.read.option("ignoreCorruptFiles", "false")
         .option("ignoreMissingFiles", "false")
         .option("pathGlobFilter", path_glob)
         .option("recursiveFileLookup", "true")
-        .load(path)
+        .option("lineSep", "\n")
+        .text(path)
         .select(
-            F.col("path").alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
-            F.decode("content", "UTF-8").alias("value"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            place.alias("place"),
+            F.col("value").alias("line"),
         )
     )
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
-    )
-    lines = files.where(F.length("value") > 0).select(
-        "file_name", "landed_at", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "landed_at", "line")
+    counts = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), count_rows().alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1
+    blocks = stored(counts.select("file_name", "block", before.alias("shift")), "landing_blocks")
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return lines.join(blocks, ["file_name", "block"]).select("file_name", line_no, "landed_at", "line")
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def convert_landed_lines(lines: DataFrame, dst: str) -> int:
     Nothing is de-duplicated: every non-blank line gives exactly one row.
     Returns the number of rows written.
     """
-    return _write_counted(parse_lines(spread_small_input(lines)), dst)
+    return _write_counted(parse_lines(lines), dst)
 
 
 def convert_json_logs(spark: SparkSession, src: str, dst: str, *, path_glob: str = "*.json*") -> int:

@@ -4,9 +4,9 @@ The ingest stream is the only place landed lines are parsed and de-duplicated:
 
 * blank lines are dropped and every other line is parsed exactly like the
   batch conversion (``logsift.sources.json_lines``);
-* a line listed more than once (same file and line number) is kept once. The
-  copies of a listing land together, so the de-duplication state only has to
-  remember keys for ``copy_window`` of landing time, not for the whole stream;
+* a line listed more than once (same file and line number) is kept once. Files may
+  arrive in any order, so the keys of all lines stay in the state store on executor
+  disk: no line is ever taken for late and dropped;
 * rows go to Parquet through the file sink, whose commit log together with the
   query checkpoint makes every line land exactly once across restarts.
 
@@ -24,12 +24,10 @@ from logsift.sources.json_lines import is_blank, parse_lines
 from logsift.streaming import sinks
 from logsift.streaming.sources import landed_lines
 
-COPY_WINDOW = "1 hour"
 
-
-def parse_landed(lines: DataFrame, copy_window: str = COPY_WINDOW) -> DataFrame:
+def parse_landed(lines: DataFrame) -> DataFrame:
     """Parsed rows of a landed-line stream, each (file_name, line_no) once."""
-    unique = lines.withWatermark("landed_at", copy_window).dropDuplicatesWithinWatermark(["file_name", "line_no"])
+    unique = lines.dropDuplicates(["file_name", "line_no"])
     return parse_lines(unique, keep=["file_name", "line_no", "landed_at"]).select(
         *LOG_FIELDS, "file_name", "line_no", "landed_at"
     )
@@ -41,14 +39,13 @@ def ingest(
     table: str,
     checkpoint: str,
     *,
-    copy_window: str = COPY_WINDOW,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Ingest landed lines from ``landing`` into the Parquet fact table at ``table``."""
     sinks.use_rocksdb_state(spark)
-    parsed = parse_landed(landed_lines(spark, landing, max_files_per_trigger=max_files_per_trigger), copy_window)
+    parsed = parse_landed(landed_lines(spark, landing, max_files_per_trigger=max_files_per_trigger))
     return sinks.write_files(
         parsed, table, checkpoint, available_now=available_now, processing_time=processing_time
     )

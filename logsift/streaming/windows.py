@@ -103,16 +103,14 @@ def top_users_per_hour(counts: DataFrame, n: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= n).select("window_start", "rank", "user_id", "request_count")
 
 
-def late_lines_per_file(events: DataFrame, late_after_seconds: int = 3600, copy_window: str = "1 hour") -> DataFrame:
+def late_lines_per_file(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per landed file: lines, timed lines, lines more than an hour older than the landing, max delay.
 
-    All lines of a file share its landing time, which is the watermark column
-    here, so a file's state is released soon after it has landed.
+    Files may arrive in any order, so the state keeps one small row per file.
     """
     delay = (F.unix_micros("landed_at") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return (
-        events.withWatermark("landed_at", copy_window)
-        .groupBy("file_name", "landed_at")
+        events.groupBy("file_name", "landed_at")
         .agg(
             count_rows().alias("lines"),
             F.count("timestamp").alias("timed_lines"),

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from logsift.functions.columns import is_ipv4, last_octet
 from logsift.operators import quality
 from logsift.plans import ingest
 from logsift.schema import LOG_FIELDS
 from logsift.session import work_dir
 from logsift.sources import formats, landing
 from logsift.sources.json_lines import parse_lines, parse_warn_detail
+from logsift.sources.tables import storage_options
 from tests.conftest import assert_matches_sql, duck, rows_of_spark, scale_dir
 
 # Made-up landed lines covering the dirty cases the parser must handle.
@@ -201,3 +204,65 @@ def test_warn_detail_must_be_an_array_of_strings(spark):
     df = spark.createDataFrame([(t,) for t in texts], "warn_detail string")
     got = [r.p for r in df.select(parse_warn_detail("warn_detail").alias("p")).collect()]
     assert got == [["a", "b"], None, [], None, ['a"b'], None, None, None]
+
+
+def test_only_single_json_objects_are_records(spark):
+    # Made-up landed lines for the test.
+    lines = [
+        '{"service":"x"} garbage',
+        '{"service":"x"}{"service":"y"}',
+        '{"service":"x"},{"service":"y"}',
+        "{'service':'x'}",
+        '{"service":"x"',
+        '[{"service":"x"}]',
+        '{"service":5,"level":true,"message":{"a":1},"region":"r","user_id":"u"}',
+        ' {"service":"x","user_id":3} ',
+    ]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no int, line string")
+    got = {r.line_no: r for r in parse_lines(df, keep=["line_no"], well_formed=True).collect()}
+    for i in range(6):
+        assert not got[i].well_formed and all(v is None for v in got[i][2:]), lines[i]
+    assert got[6].well_formed
+    assert (got[6].service, got[6].level, got[6].message, got[6].region, got[6].user_id) == (None, None, None, "r", None)
+    assert (got[7].service, got[7].user_id) == ("x", 3)
+
+
+def test_phrases_come_from_json_arrays_alone(spark):
+    # Made-up warning details for the test; the long ones once exhausted the stack.
+    long_phrase, many = "a" * 100_000, ["b"] * 50_000
+    values = ['["a","\\u00e9"]', '"[\\"a\\"]"', "[]", "[null]", '["a",1]', json.dumps([long_phrase]), json.dumps(many)]
+    df = spark.createDataFrame([(i, f'{{"warn_detail":{v}}}') for i, v in enumerate(values)], "line_no int, line string")
+    got = {r.line_no: r.warn_detail for r in parse_lines(df, keep=["line_no"], phrases=True).collect()}
+    assert got == {0: ["a", "é"], 1: None, 2: [], 3: None, 4: None, 5: [long_phrase], 6: many}
+    text = spark.createDataFrame([(values[5],), (values[6],)], "warn_detail string")
+    assert [len(r.p) for r in text.select(parse_warn_detail("warn_detail").alias("p")).collect()] == [1, 50_000]
+
+
+def test_addresses_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("10.0.0.1",), ("10.0.0.1\n",)], "ip string")
+    got = df.select(last_octet("ip").alias("octet"), is_ipv4("ip").alias("valid")).collect()
+    assert [tuple(r) for r in got] == [(1, True), (None, False)]
+
+
+def test_storage_options_point_at_the_endpoint():
+    options = storage_options("http://store:9000", ssl=True)
+    assert options["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert options["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert options["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
+
+
+def test_large_landing_files_are_numbered_across_blocks(spark, tmp_path):
+    # Made-up content: lines that say their own number, read in many small blocks.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "app.jsonl").write_text("".join(f"{i}\n" for i in range(1, 20_001)), encoding="utf-8")
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, "8k")
+    try:
+        rows = landing.read_landing_files(spark, str(folder)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 20_000 and all(r.line_no == int(r.line) for r in rows)

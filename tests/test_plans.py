@@ -69,15 +69,23 @@ def test_exact_percentiles_shuffle_a_histogram_not_raw_groups(spark):
     assert "partial_count" in plan
 
 
-def test_streaming_state_is_bounded_by_watermarks(spark, tmp_path):
+def test_windows_have_watermarks_and_ingest_drops_nothing_as_late(spark, tmp_path):
     from logsift.streaming import ingest, sessions, windows
     from logsift.streaming.sources import ingested_events, landed_lines
 
     events = ingested_events(spark, str(tmp_path))
     for build in (windows.service_error_windows, windows.endpoint_latency_windows, windows.user_hour_counts,
-                  windows.late_lines_per_file, sessions.session_buckets):
+                  sessions.session_buckets):
         plan = build(events)._jdf.queryExecution().analyzed().toString()
         assert "EventTimeWatermark" in plan, build.__name__
     parsed = ingest.parse_landed(landed_lines(spark, str(tmp_path)))
-    plan = parsed._jdf.queryExecution().analyzed().toString()
-    assert "EventTimeWatermark" in plan and "DeduplicateWithinWatermark" in plan
+    for df in (parsed, windows.late_lines_per_file(events)):
+        assert "EventTimeWatermark" not in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_slow_requests_are_found_without_shuffling_the_log(spark, sf0001):
+    from logsift.operators.breakdowns import slow_request_outliers
+
+    logs = spark.read.parquet(f"{sf0001}/request_log.parquet")
+    plan = slow_request_outliers(logs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

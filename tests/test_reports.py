@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from logsift.operators import breakdowns, dashboard, enrich, reports
@@ -59,3 +61,13 @@ def test_report_matches_sql(spark, scale, job, sql, ordered):
 
     base = scale_dir(scale)
     assert_matches_sql(job(spark, base), duck(base), sql, ordered)
+
+
+def test_p95_change_skips_days_without_latencies(spark):
+    # Made-up requests for the test: the second day has no latencies.
+    from logsift.operators.breakdowns import endpoint_p95_day_over_day
+
+    rows = [(dt.datetime(2026, 3, d, 12), "/a", ms) for d, ms in ((1, 100), (2, None), (3, 130))]
+    logs = spark.createDataFrame(rows, "timestamp timestamp, endpoint string, response_time int")
+    got = {r.day.day: (r.previous_p95, r.p95_change) for r in endpoint_p95_day_over_day(logs).collect()}
+    assert got == {1: (None, None), 2: (100, None), 3: (100, 30)}

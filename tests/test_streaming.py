@@ -46,6 +46,20 @@ def test_ingest_resumes_without_loss_or_repeats(spark):
     assert jobs.ingested_table(spark, f"{landing}/*", layout).count() == 5
 
 
+def test_older_files_may_arrive_after_newer_ones(spark):
+    run = work_dir(spark, "test_stream_order")
+    landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
+    land(spark, landing, "new.jsonl", T0, [line(T0, 1)])
+    assert jobs.ingested_table(spark, f"{landing}/*", layout).count() == 1
+    for hours in (2, 50):
+        before = T0 - dt.timedelta(hours=hours)
+        land(spark, landing, f"old{hours}.jsonl", before, [line(before, 2), line(before, 3)])
+        rows = jobs.ingested_table(spark, f"{landing}/*", layout)
+    assert rows.count() == 5
+    late = {r.file_name: r.lines for r in jobs.late_lines(spark, f"{landing}/*", layout).collect()}
+    assert late == {"new.jsonl": 1, "old2.jsonl": 2, "old50.jsonl": 2}
+
+
 def test_windows_count_late_lines_across_runs(spark):
     run = work_dir(spark, "test_stream_windows")
     landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
