@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.word_ids import WordIds
+from logsift.llm.word_ids import word_ids
 from logsift.sources.tables import stored
 
 #: Documents tokenized at once.
@@ -31,7 +31,7 @@ def token_pieces(
     end, step = end_id.to_bytes(4, "little"), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         for batch in batches:
             for first in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(first, _BATCH)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.transducer import TokenCounter
+from logsift.llm.transducer import token_counter
 
 #: Characters counted at once; a longer text is counted alone.
 _CHARS = 1_000_000
@@ -40,7 +40,7 @@ def count_tokens(
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer_file)
+        counter = token_counter(tokenizer_file)
         for batch in batches:
             counts = [n for part in _slices(batch.column("text").to_pylist()) for n in counter.count(part)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -24,7 +25,7 @@ _SIGN, _LETTER, _DIGIT, _SPACE, _OTHER_SPACE = range(5)
 _CHUNK = 256
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable stand-ins for bytes in byte-level vocabularies: itself, or the next letter from U+0100."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
     hidden = [b for b in range(256) if b not in shown]
@@ -96,7 +97,7 @@ class TokenCounter:
     def __init__(self, tokenizer_file: str, max_states: int = 400_000) -> None:
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         special = {x["content"] for x in spec["added_tokens"]}
         self._special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         decode = lambda token: bytes(map(letters.__getitem__, token))
@@ -275,3 +276,9 @@ class TokenCounter:
             changes = self._changes(data, begins)
             np.add.at(totals, owner, np.add.reduceat(changes, places[text_begins], dtype=np.int64))
         return totals.tolist()
+
+
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_file: str) -> TokenCounter:
+    """The one counter of this Python process; what it has compiled serves task after task."""
+    return TokenCounter(tokenizer_file)

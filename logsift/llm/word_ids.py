@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from logsift.llm.transducer import byte_letters
+
 #: Letters, digits and signs up to U+024F: lower-casing and normalization change them one by one.
 _PLAIN = re.compile("[!-~¡-ɏ]+")
 #: How the tokenizer cuts up a word: endings after an apostrophe, runs of letters, single digits, runs of signs.
@@ -22,8 +25,11 @@ class WordIds:
     depends on more than one word.
     """
 
-    def __init__(self, tokenizer_file: str, max_chars: int = 8_000_000) -> None:
+    def __init__(self, tokenizer_file: str, max_chars: int = 5_000_000) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._model = self._tokenizer.model
+        letters = {byte: letter for letter, byte in byte_letters().items()}
+        self._letters = "".join(letters[byte] for byte in range(256))
         self._max_chars = max_chars
         self._forget()
 
@@ -36,10 +42,15 @@ class WordIds:
         found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _merge(self, part: str) -> bytes:
+        """The ids of a part that is lower-cased and split already, so that only the merges remain."""
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
+        return np.array([token.id for token in self._model.tokenize(spelled)], "<u4").tobytes()
+
     def _learn(self, words: list[str]) -> None:
         plain = {w: _PARTS.findall(w.lower()) for w in words if _PLAIN.fullmatch(w) and "<|" not in w}
-        parts = list({p for x in plain.values() for p in x} - self._parts.keys())
-        self._parts.update(zip(parts, self._tokenize(parts)))
+        parts = {p for x in plain.values() for p in x} - self._parts.keys()
+        self._parts.update((p, self._merge(p)) for p in parts)
         self._words.update((w, b"".join(map(self._parts.__getitem__, x))) for w, x in plain.items())
         others = [w for w in words if w not in plain]
         self._words.update(zip(others, self._tokenize(others)))
@@ -54,3 +65,9 @@ class WordIds:
         if new:
             self._learn(new)
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The one memory of words of this Python process, which serves task after task."""
+    return WordIds(tokenizer_file)
