@@ -18,6 +18,17 @@ _PLAIN = re.compile("[!-~¡-ɏ]+")
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
+def _parts(word: str) -> list[str] | None:
+    """The lower-cased parts of a word, or None if only the tokenizer itself can tell."""
+    if not (word.isascii() or _PLAIN.fullmatch(word)) or "<|" in word:
+        return None
+    stem = word if word.isalpha() else word[:-1]
+    if stem.isalpha():
+        # By far most words are letters, perhaps with one sign after them.
+        return [stem.lower(), word[-1]] if len(stem) < len(word) else [stem.lower()]
+    return _PARTS.findall(word.lower())
+
+
 class WordIds:
     """Ids as the tokenizer gives them for whole texts, from a bounded memory of words.
 
@@ -25,7 +36,7 @@ class WordIds:
     depends on more than one word.
     """
 
-    def __init__(self, tokenizer_file: str, max_chars: int = 5_000_000) -> None:
+    def __init__(self, tokenizer_file: str, max_chars: int = 8_000_000) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._model = self._tokenizer.model
         letters = {byte: letter for letter, byte in byte_letters().items()}
@@ -48,7 +59,7 @@ class WordIds:
         return np.array([token.id for token in self._model.tokenize(spelled)], "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        plain = {w: _PARTS.findall(w.lower()) for w in words if _PLAIN.fullmatch(w) and "<|" not in w}
+        plain = {w: parts for w in words if (parts := _parts(w)) is not None}
         parts = {p for x in plain.values() for p in x} - self._parts.keys()
         self._parts.update((p, self._merge(p)) for p in parts)
         self._words.update((w, b"".join(map(self._parts.__getitem__, x))) for w, x in plain.items())
