@@ -20,7 +20,7 @@ _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 def _parts(word: str) -> list[str] | None:
     """The lower-cased parts of a word, or None if only the tokenizer itself can tell."""
-    if not (word.isascii() or _PLAIN.fullmatch(word)) or "<|" in word:
+    if not (word.isascii() and word.isprintable() or _PLAIN.fullmatch(word)) or "<|" in word:
         return None
     stem = word if word.isalpha() else word[:-1]
     if stem.isalpha():
@@ -29,6 +29,40 @@ def _parts(word: str) -> list[str] | None:
     return _PARTS.findall(word.lower())
 
 
+class _MergedParts(dict[str, bytes]):
+    """Ids of parts that are lower-cased and split already, so that only the merges remain."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._model = tokenizer.model
+        letters = {byte: letter for letter, byte in byte_letters().items()}
+        self._letters = "".join(letters[byte] for byte in range(256))
+
+    def __missing__(self, part: str) -> bytes:
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
+        ids = self[part] = np.array([token.id for token in self._model.tokenize(spelled)], "<u4").tobytes()
+        return ids
+
+
+class _WordIds(dict[str, bytes]):
+    """Ids of words as the tokenizer gives them. Counts the characters that it remembers."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        super().__init__({"": b""})
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._merged = _MergedParts(self._tokenizer)
+        self.chars = 0
+
+    def __missing__(self, word: str) -> bytes:
+        parts = _parts(word)
+        if parts is None:
+            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            ids = self._merged[parts[0]] if len(parts) == 1 else b"".join([self._merged[p] for p in parts])
+        self[word] = ids
+        self.chars += len(word)
+        return ids
+
+
 class WordIds:
     """Ids as the tokenizer gives them for whole texts, from a bounded memory of words.
 
@@ -37,45 +71,15 @@ class WordIds:
     """
 
     def __init__(self, tokenizer_file: str, max_chars: int = 8_000_000) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._model = self._tokenizer.model
-        letters = {byte: letter for letter, byte in byte_letters().items()}
-        self._letters = "".join(letters[byte] for byte in range(256))
-        self._max_chars = max_chars
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words: dict[str, bytes] = {"": b""}
-        self._parts: dict[str, bytes] = {}
-        self._chars = 0
-
-    def _tokenize(self, strings: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _merge(self, part: str) -> bytes:
-        """The ids of a part that is lower-cased and split already, so that only the merges remain."""
-        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
-        return np.array([token.id for token in self._model.tokenize(spelled)], "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        plain = {w: parts for w in words if (parts := _parts(w)) is not None}
-        parts = {p for x in plain.values() for p in x} - self._parts.keys()
-        self._parts.update((p, self._merge(p)) for p in parts)
-        self._words.update((w, b"".join(map(self._parts.__getitem__, x))) for w, x in plain.items())
-        others = [w for w in words if w not in plain]
-        self._words.update(zip(others, self._tokenize(others)))
-        self._chars += sum(map(len, words))
+        self._file, self._max_chars = tokenizer_file, max_chars
+        self._words = _WordIds(tokenizer_file)
 
     def ids(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; none for a null text."""
-        if self._chars > self._max_chars:
-            self._forget()
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split) - self._words.keys())
-        if new:
-            self._learn(new)
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+        if self._words.chars > self._max_chars:
+            self._words = _WordIds(self._file)
+        look_up = self._words.__getitem__
+        return [b"".join(map(look_up, (t or "").replace("\n", " ").split(" "))) for t in texts]
 
 
 @lru_cache(maxsize=1)
