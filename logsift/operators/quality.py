@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logsift.functions.columns import count_rows, is_ipv4
 from logsift.schema import LOG_FIELDS
 from logsift.sources.formats import cluster_by_date, read_partitioned, with_event_date
+from logsift.sources.json_lines import field_types
 
 # Rule names in the order they are reported.
 RULES = [
@@ -130,3 +131,25 @@ def merge_new_records(spark: SparkSession, table_path: str, new_records: DataFra
         .parquet(table_path)
     )
     return int(added.get["rows"])
+
+
+def landed_field_drift(lines: DataFrame) -> DataFrame:
+    """Which keys and JSON types landed lines carry, how often, in how many files and since when.
+
+    A line listed more than once (same file and line number) counts once. Lines that
+    are not JSON objects are left out. ``in_schema`` tells keys that the log schema
+    keeps from those it drops.
+    """
+    unique = lines.dropDuplicates(["file_name", "line_no"])
+    fields = unique.select("file_name", "landed_at", F.inline(field_types(F.col("line"))))
+    # Counting per file first keeps the number of files exact without a set of names.
+    per_file = fields.groupBy("field", "json_type", "file_name").agg(
+        count_rows().alias("lines"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
+    )
+    return per_file.groupBy("field", "json_type").agg(
+        F.first(F.col("field").isin(LOG_FIELDS)).alias("in_schema"),
+        F.sum("lines").alias("lines"),
+        F.count("file_name").alias("files"),
+        F.min("first").alias("first_landed_at"),
+        F.max("last").alias("last_landed_at"),
+    ).select("field", "json_type", "in_schema", "lines", "files", "first_landed_at", "last_landed_at")

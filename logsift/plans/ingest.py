@@ -102,3 +102,7 @@ def merge_late_logs(spark: SparkSession, base: str) -> DataFrame:
     new_records = parse_lines(_lines(spark, base))
     quality.merge_new_records(spark, table, new_records)
     return formats.read_partitioned(spark, table)
+
+
+def landed_field_drift(spark: SparkSession, base: str) -> DataFrame:
+    return quality.landed_field_drift(_lines(spark, base))

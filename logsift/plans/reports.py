@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import breakdowns, dashboard, enrich, reports, sketches
+from logsift.operators import breakdowns, dashboard, enrich, forecast, journeys, reports, sketches
 from logsift.session import use_utc
 from logsift.sources.tables import read_named, read_request_log
 
@@ -206,3 +206,15 @@ def approx_heavy_hitter_ips(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_latency_quantiles(_logs(spark, base))
+
+
+def checkout_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.checkout_funnel(_logs(spark, base))
+
+
+def error_cascades(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.error_cascades(_logs(spark, base))
+
+
+def request_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.request_forecast(_logs(spark, base))

@@ -112,6 +112,21 @@ def parse_lines(
     return checked.select(*cols, *parsed_fields(record, phrases))
 
 
+def field_types(line: Column) -> Column:
+    """The keys of a JSON object line with the JSON types of their values; null for any other line."""
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+
+    def field(entry: Column) -> Column:
+        kind = F.coalesce(F.schema_of_variant(entry["value"]), F.lit("VOID"))
+        name = F.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+        for variant, json in (("STRING", "string"), ("BOOLEAN", "boolean"), ("VOID", "null")):
+            name = name.when(kind == variant, json)
+        return F.struct(entry["key"].alias("field"), name.otherwise("number").alias("json_type"))
+
+    entries = F.map_entries(F.from_json(line, "map<string,variant>", _OPTIONS))
+    return F.when(alone, F.array_distinct(F.transform(entries, field)))
+
+
 def parse_warn_detail(text: str | Column = "warn_detail") -> Column:
     """warn_detail JSON text as a list of phrases with escapes decoded.
 

@@ -110,3 +110,20 @@ def test_logs_with_hour_matches_sql(spark):
 
     base = scale_dir("odd")
     assert_matches_sql(reports.logs_with_hour(spark, base), duck(base), LOGS_WITH_HOUR_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_field_types_match_a_plain_parser(spark, scale):
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
+    expected: dict[tuple[str, str], tuple[set, set]] = {}
+    for r in spark.read.parquet(f"{scale_dir(scale)}/log_lines.parquet").collect():
+        try:
+            record = json.loads(r.line)
+        except (TypeError, ValueError):
+            continue
+        for key, value in record.items() if isinstance(record, dict) else ():
+            lines, files = expected.setdefault((key, names[type(value)]), (set(), set()))
+            lines.add((r.file_name, r.line_no))
+            files.add(r.file_name)
+    got = {(r.field, r.json_type): (r.lines, r.files) for r in ingest.landed_field_drift(spark, scale_dir(scale)).collect()}
+    assert got == {key: (len(lines), len(files)) for key, (lines, files) in expected.items()}

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from logsift.operators import breakdowns, dashboard, enrich, reports
+from logsift.operators import breakdowns, dashboard, enrich, journeys, reports
 from logsift.plans import reports as jobs
 from tests.conftest import assert_matches_sql, duck
 
@@ -51,6 +51,8 @@ CASES = [
     (jobs.service_error_rates, dashboard.SERVICE_ERROR_RATES_SQL, True),
     (jobs.user_leaderboard, dashboard.USER_LEADERBOARD_SQL, True),
     (jobs.hourly_trend, dashboard.HOURLY_TREND_SQL, True),
+    (jobs.checkout_funnel, journeys.CHECKOUT_FUNNEL_SQL, False),
+    (jobs.error_cascades, journeys.ERROR_CASCADES_SQL, False),
 ]
 
 
@@ -71,3 +73,40 @@ def test_p95_change_skips_days_without_latencies(spark):
     logs = spark.createDataFrame(rows, "timestamp timestamp, endpoint string, response_time int")
     got = {r.day.day: (r.previous_p95, r.p95_change) for r in endpoint_p95_day_over_day(logs).collect()}
     assert got == {1: (None, None), 2: (100, None), 3: (100, 30)}
+
+
+def test_errors_across_slots_and_at_the_same_moment(spark):
+    # Made-up errors for the test: seconds after noon, in slots of 60 seconds.
+    noon = dt.datetime(2026, 3, 1, 12)
+    errors = [("a", 1, 50), ("b", 1, 110), ("c", 1, 171), ("a", 2, 5), ("b", 2, 5), ("a", 3, 30), ("b", 3, 59), ("b", 3, 61)]
+    rows = [("ERROR", service, user, noon + dt.timedelta(seconds=s)) for service, user, s in errors]
+    logs = spark.createDataFrame(rows, "level string, service string, user_id long, timestamp timestamp")
+    got = {(r.service, r.next_service): (r.errors, r.followed_errors, r.preceded_errors) for r in journeys.error_cascades(logs).collect()}
+    assert got == {("a", "b"): (3, 2, 0), ("b", "a"): (4, 0, 3)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forecast_beats_the_last_weeks_mean(spark, scale):
+    from tests.conftest import scale_dir
+
+    base = scale_dir(scale)
+    rows = jobs.request_forecast(spark, base).collect()
+    plain = {}
+    for service, hour, mean, actual in duck(base).execute("""
+        SELECT service, hour(timezone('UTC', "timestamp")), count(*) FILTER ("timestamp" < '2026-03-14 00:00:00+00') / 7.0,
+               count(*) FILTER ("timestamp" >= '2026-03-14 00:00:00+00')
+        FROM request_log WHERE "timestamp" >= '2026-03-07 00:00:00+00' AND "timestamp" < '2026-03-15 00:00:00+00' GROUP BY 1, 2""").fetchall():
+        plain[service, hour] = float(mean), actual
+    assert len({(r.service, r.hour_start) for r in rows}) == len(rows) == 24 * len({r.service for r in rows})
+    seen = [(r, *plain.get((r.service, r.hour_start.hour), (0.0, 0))) for r in rows]
+    assert all(r.actual_requests == actual and r.predicted_requests >= 0 for r, _, actual in seen)
+    assert sum(abs(r.predicted_requests - actual) for r, _, actual in seen) <= 1.1 * sum(abs(mean - actual) for _, mean, actual in seen)
+
+
+def test_forecast_ignores_later_requests(spark, sf0001):
+    from logsift.operators.forecast import request_forecast
+
+    logs = spark.read.parquet(f"{sf0001}/request_log.parquet")
+    day = dt.date(2026, 3, 12)
+    forecast = lambda rows: sorted((str(r.service), r.hour_start, r.predicted_requests) for r in request_forecast(rows, day).collect())
+    assert forecast(logs) == forecast(logs.where("timestamp < '2026-03-12'"))
