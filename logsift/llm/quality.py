@@ -37,8 +37,9 @@ def repeated_words(tokens: Column) -> Column:
         # Hash above, place below: numbers sort much faster than structs.
         place = (1 << _PLACE_BITS) - 1
         by_hash = F.sort_array(F.transform(found, lambda h, i: h.bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long"))))
-        same = lambda x, other: F.coalesce(F.shiftright(x.bitwiseXOR(other), _PLACE_BITS) == 0, F.lit(False))
         at = lambda x: x.bitwiseAND(F.lit(place)).cast("int")
+        # Neighbours agree in the upper bits of their hashes or not; whole hashes decide.
+        same = lambda x, other: F.coalesce(F.get(found, at(x)) == F.get(found, at(other)), F.lit(False))
         repeats = let(
             by_hash, lambda s: F.transform(s, lambda x, k: F.when(same(x, F.get(s, k - 1)) | same(x, F.get(s, k + 1)), at(x)))
         )
