@@ -166,6 +166,31 @@ def test_shared_passages_are_found_at_any_place(docs):
         assert (r.first_id, r.is_first) == (12, i == 12)
 
 
+def test_removing_repeated_passages_leaves_one_copy_whole(spark):
+    prose = lambda seed, n=80: " ".join(np.random.default_rng(seed).choice([f"{a}{b}" for a in "bdfgklm" for b in ("ar", "ello", "in", "ost")], n))
+    passage, left, right = prose(1), prose(2, 12), prose(3, 12)
+    texts = {
+        # Short pieces of the passage stand in a document with a smaller id.
+        0: " ".join(f"{prose(20 + k, 9)} {passage[k : k + 60]}" for k in range(0, 360, 60)),
+        1: f"{prose(4)} {passage} {prose(5)}", 2: f"{prose(6)} {passage} {prose(7)}",
+        # Pieces too short for a passage, side by side in one document and apart in others.
+        3: f"{prose(8)} {left} {right} {prose(9)}", 4: f"{prose(10)} {left} {prose(11)}", 5: f"{prose(12)} {right} {prose(13)}",
+        # The middle of a longer passage has an earlier holder.
+        6: f"{prose(14)} {prose(16, 150)[250:550]} {prose(15)}", 7: f"{prose(17)} {prose(16, 150)}", 8: f"{prose(16, 150)} {prose(18)}",
+    }
+    rows = passages.shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows} == {1, 2, 6, 7, 8}
+    assert {(r.doc_id, r.first_id, r.is_first) for r in rows if r.doc_id < 3} == {(1, 1, True), (2, 1, False)}
+    left_over = {i: list(t) for i, t in texts.items()}
+    for r in rows:
+        found = texts[r.doc_id][r.start : r.end]
+        assert len(found) >= 100 and any(found in t for i, t in texts.items() if i != r.doc_id)
+        if not r.is_first:
+            left_over[r.doc_id][r.start : r.end] = "\0" * len(found)
+    for r in rows:
+        assert r.is_first or texts[r.doc_id][r.start : r.end] in "".join(left_over[r.first_id])
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), ["a", "b", "c", None][i % 4]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
