@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from logsift.llm.transducer import byte_letters
 
 #: Letters, digits and signs up to U+024F: lower-casing and normalization change them one by one.
-_PLAIN = re.compile("[!-~¡-ɏ]+")
+#: Only İ is left out, as it becomes an i and a dot that is no letter.
+_PLAIN = re.compile("[!-~¡-įı-ɏ]+")
 #: How the tokenizer cuts up a word: endings after an apostrophe, runs of letters, single digits, runs of signs.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 

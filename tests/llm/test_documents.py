@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from logsift.llm import language, mixing, packing, passages, quality, secrets, simhash, token_counts
 from logsift.llm.columns import let
+from logsift.llm.word_ids import WordIds
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, size int, row string"
 LONG = " ".join(f"word{i % 977}" for i in range(30_000))
@@ -76,6 +77,14 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert len(sequences) == -(-sum(r.length for r in rows) // 4096)
 
 
+def test_word_ids_equal_the_library_for_every_latin_letter():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(file)
+    words = [form.format(chr(c)) for c in range(0xA1, 0x250) for form in ("{}", "{}stanbul", "D{}YARBAKIR,", "a{}")]
+    for word, ids in zip(words, WordIds(file).ids(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_local_search_empties_bins_that_best_fit_leaves():
     # Best fit needs four bins here: 6+3, 5+4, 5+... ; exchanges reach the three that the total allows.
     lengths = [6, 5, 5, 4, 3, 3, 2, 2]
