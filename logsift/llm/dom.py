@@ -11,6 +11,8 @@ import numpy as np
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
 _HIDDEN = frozenset("script style noscript template head title svg math iframe object select option textarea button".split())
+#: Elements that can stand in a head; any other one ends it.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that start and end a block of text.
 _BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
@@ -80,6 +82,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and tag in (self.tags[e] for e in self._open[1:]) or tag == "html":
             return
+        if tag == "body" or tag not in _IN_HEAD and self.tags[self._open[-1]] == "head":
+            self._close_nearest({"head"})
         if tag in _BLOCK:
             self._close_nearest({"p"}, {"table", "td", "th", "button"})
             self._end_block()
@@ -102,9 +106,11 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
-            self._close_nearest({tag}, _BLOCK - {tag} if tag not in _BLOCK else frozenset())
+            self._close_nearest({tag}, _BLOCK if tag not in _BLOCK | _HIDDEN else frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self._open[-1]] == "head" and not data.isspace():
+            self._close_nearest({"head"})
         if self._hidden:
             return
         if not self._text:

@@ -64,3 +64,12 @@ def test_pages_with_odd_markup(spark):
     assert [r.text for r in found if r.url and r.page_id in (1, None)] == [text, text]
     assert [(r.text, r.n_chars) for r in found if r.page_id in (2, 3)] == [("", 0), ("", 0)]
     assert len(found) == len(rows)
+
+
+def test_text_after_unclosed_hidden_elements_is_kept():
+    shown = lambda html: [text for _, text in Page(html).blocks]
+    for start in ("<body><p>", "<p>", "<div>", "<img src=x>", ""):
+        assert shown(f"<html><head><meta charset=utf-8><title>T</title>\n<script>x</script>{start}Text</p><p>More") == ["Text", "More"]
+    assert shown("<head><noscript><img src=x></noscript><title>T</title></head><body>Text") == ["Text"]
+    assert shown("<head><noscript><p>No</noscript><title>T</title><body>Text") == ["Text"]
+    assert shown("<body><div><noscript><p>No<div>No</noscript>Text<p>More</div>") == ["Text", "More"]
