@@ -9,8 +9,8 @@ import numpy as np
 
 #: Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never shown as text.
-_HIDDEN = frozenset("script style noscript template head title svg math iframe object select option textarea button".split())
+#: Elements whose content is never shown as text. Annotations repeat a formula in another notation.
+_HIDDEN = frozenset("script style noscript template head title svg annotation annotation-xml iframe object select option textarea button".split())
 #: Elements that can stand in a head; any other one ends it.
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that start and end a block of text.

@@ -73,3 +73,10 @@ def test_text_after_unclosed_hidden_elements_is_kept():
     assert shown("<head><noscript><img src=x></noscript><title>T</title></head><body>Text") == ["Text"]
     assert shown("<head><noscript><p>No</noscript><title>T</title><body>Text") == ["Text"]
     assert shown("<body><div><noscript><p>No<div>No</noscript>Text<p>More</div>") == ["Text", "More"]
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>a = 2</annotation></semantics></math>"
+    words = "so that the sum of all the parts is known " * 5
+    page = f"<html><body><nav><a href=/>Home</a></nav><article><p>Let {formula} hold, {words}</p><p>{words}</p></article></body></html>"
+    assert page_text.main_texts([page], page_text.trained_model()) == [f"Let a=2 hold, {words.strip()}\n{words.strip()}"]
