@@ -13,7 +13,7 @@ from logsift.sources.tables import stored
 
 #: Words in a window that counts as repeated when it occurs twice (see ``repeated_words``).
 _WINDOW = 8
-#: Bits that hold the place of a window in its text; the others hold its hash.
+#: Bits that hold the place of a window in all but the longest texts; the others hold its hash.
 _PLACE_BITS = 24
 #: Rows on which the cascade measures its rules.
 _SAMPLE_ROWS = 2000
@@ -34,15 +34,16 @@ def repeated_words(tokens: Column) -> Column:
     windows = joined(joined(joined(tokens, 1), 2), 4)
 
     def covered(found: Column) -> Column:
-        # Hash above, place below: numbers sort much faster than structs.
+        # Hash above, place below: numbers sort much faster than structs, which only texts with more places need.
         place = (1 << _PLACE_BITS) - 1
-        by_hash = F.sort_array(F.transform(found, lambda h, i: h.bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long"))))
-        at = lambda x: x.bitwiseAND(F.lit(place)).cast("int")
-        # Neighbours agree in the upper bits of their hashes or not; whole hashes decide.
-        same = lambda x, other: F.coalesce(F.get(found, at(x)) == F.get(found, at(other)), F.lit(False))
-        repeats = let(
-            by_hash, lambda s: F.transform(s, lambda x, k: F.when(same(x, F.get(s, k - 1)) | same(x, F.get(s, k + 1)), at(x)))
+        numbers = F.sort_array(F.transform(found, lambda h, i: h.bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long"))))
+        structs = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        by_hash = F.when(F.size(found) <= place + 1, F.transform(numbers, lambda x: x.bitwiseAND(F.lit(place)).cast("int"))).otherwise(
+            F.transform(structs, lambda x: x["place"])
         )
+        # Neighbours agree in the upper bits of their hashes or not; whole hashes decide.
+        same = lambda at, other: F.coalesce(F.get(found, at) == F.get(found, other), F.lit(False))
+        repeats = let(by_hash, lambda s: F.transform(s, lambda at, k: F.when(same(at, F.get(s, k - 1)) | same(at, F.get(s, k + 1)), at)))
         start = F.struct(F.lit(0).alias("upto"), F.lit(0).alias("words"))
         count = lambda a, i: F.struct(
             (i + _WINDOW).alias("upto"), (a["words"] + i + _WINDOW - F.greatest(i, a["upto"])).cast("int").alias("words")

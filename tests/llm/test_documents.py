@@ -115,6 +115,14 @@ def test_quality_measures_equal_plain_python(docs, texts):
     assert ordered(r.doc_id for r in kept.collect()) == ordered(r.doc_id for r in rows if r.kept)
 
 
+def test_repeated_words_of_texts_with_more_places_than_bits(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_PLACE_BITS", 5)
+    words = [f"w{i}" for i in [*range(30), *range(5, 20), *range(40, 70), *range(3), *range(45, 60)]]
+    rows = spark.createDataFrame([(words,), (words[:32],), (words[:20] + words[5:17],)], "words array<string>")
+    found = rows.select(quality.repeated_words(rows.words)).collect()
+    assert [r[0] for r in found] == [word_windows(r.words) for r in rows.collect()]
+
+
 def plain_secrets(text):
     kinds = [
         (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, "assign"),
