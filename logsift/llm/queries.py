@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import language, mixing, packing, page_text, passages, quality, secrets, simhash, token_counts, vector_search
+from logsift.llm import (
+    language,
+    mixing,
+    packing,
+    page_text,
+    passages,
+    phrases,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    token_files,
+    vector_search,
+    whitening,
+)
+from logsift.session import work_dir
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -61,3 +76,24 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of each web page."""
     return page_text.extract_text(spark.read.parquet(f"{base}/pages.parquet"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding by its 32 leading principal components, each with variance one.
+
+    The deviation is null where it exceeds 64 bits.
+    """
+    whitened = whitening.whiten(spark.read.parquet(f"{base}/embeddings.parquet"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Write the token ids of all documents to searchable files; where each document lies in them, with a checksum."""
+    path = work_dir(spark, "tokens")
+    token_files.write_tokens(_documents(spark, base), path)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(_documents(spark, base))
