@@ -11,16 +11,16 @@ from tokenizers import Tokenizer
 
 from logsift.llm.transducer import byte_letters
 
-#: A space between other white space, or before white space at the end: what stands around decides how it is cut.
-_INNER_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
+#: A space or line end between other white space, or before white space at the end: what stands around decides how it is cut.
+_INNER_SPACE = re.compile(r"[ \n](?<=\s[ \n])(?=\s|\Z)")
 #: Characters that only some tables count as white space.
 _ODD = re.compile("[\x1c-\x1f\u180e]")
 #: Letters and signs up to U+024F, on whose classes all Unicode versions agree.
 _LATIN = re.compile("[!-~¡-ɏ]+")
 
 
-class _SpacedWords(dict[str, bytes]):
-    """Ids of words with a space in front of them. Counts the characters that it remembers."""
+class _Words(dict[str, bytes]):
+    """Ids of words with the space before them, or with a line end instead. Counts the characters that it remembers."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
@@ -32,19 +32,24 @@ class _SpacedWords(dict[str, bytes]):
 
     def _merged(self, part: str) -> bytes:
         """Ids of a part that the tokenizer cuts no further before it merges letters."""
-        if part not in self._stems:
+        ids = self._stems.get(part)
+        if ids is None:
             spelled = part.encode().decode("latin-1").translate(self._letters)
-            self._stems[part] = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+            ids = self._stems[part] = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
             self.chars += len(part)
-        return self._stems[part]
+        return ids
 
     def __missing__(self, word: str) -> bytes:
-        stem = word if word.isalpha() else word[:-1]
-        if stem.isalpha() and _LATIN.fullmatch(word):
+        line_end = word[:1] == "\n"
+        bare = word[1:] if line_end else word
+        stem = bare if bare.isalpha() else bare[:-1]
+        if stem.isalpha() and _LATIN.fullmatch(bare):
             # By far most words are letters, perhaps with one sign after them, which is cut off.
-            ids = self._merged(" " + stem) + (self._merged(word[-1]) if len(stem) < len(word) else b"")
+            ids = self._merged("\n") + self._merged(stem) if line_end else self._merged(" " + stem)
+            if len(stem) < len(bare):
+                ids += self._merged(bare[-1])
         else:
-            ids = array("I", self._tokenizer.encode(" " + word, add_special_tokens=False).ids).tobytes()
+            ids = array("I", self._tokenizer.encode(word if line_end else " " + word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         self.chars += len(word)
         return ids
@@ -53,9 +58,10 @@ class _SpacedWords(dict[str, bytes]):
 class ByteIds:
     """Ids as the tokenizer gives them for whole texts, from a bounded memory of words.
 
-    For tokenizers that cut a text before the last space in front of each word, so that
-    the ids of a word and that space depend on nothing else. Texts with longer gaps, with
-    unusual control characters or with the name of a special token are tokenized whole.
+    For tokenizers that cut a text before the last space in front of each word and around
+    single line ends, so that the ids of a word and what stands before it depend on
+    nothing else. Texts with longer gaps, with unusual control characters or with the
+    name of a special token are tokenized whole.
     """
 
     def __init__(self, tokenizer_file: str, max_chars: int = 12_000_000) -> None:
@@ -65,7 +71,7 @@ class ByteIds:
         with open(tokenizer_file, encoding="utf-8") as file:
             self._special = [token["content"] for token in json.load(file)["added_tokens"]]
         self._max_chars = max_chars
-        self._words = _SpacedWords(self._tokenizer)
+        self._words = _Words(self._tokenizer)
         self.size = self._tokenizer.get_vocab_size()
 
     def _encode(self, text: str) -> bytes:
@@ -76,8 +82,8 @@ class ByteIds:
         if not text or _ODD.search(text) or _INNER_SPACE.search(text) or any(name in text for name in self._special):
             return self._encode(text or "")
         if self._words.chars > self._max_chars:
-            self._words = _SpacedWords(self._tokenizer)
-        first, *words = text.split(" ")
+            self._words = _Words(self._tokenizer)
+        first, *words = text.replace("\n", " \n").split(" ")
         return self._encode(first) + b"".join(map(self._words.__getitem__, words))
 
 

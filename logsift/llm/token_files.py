@@ -41,7 +41,7 @@ def write_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, start = byte_ids(tokenizer_file), 0
-        documents: list[pa.Scalar] = []
+        documents: list[object] = []
         texts: list[bytes] = []
         held = 0
 
@@ -59,9 +59,9 @@ def write_tokens(
 
         for batch in batches:
             kind = batch.schema.field("id").type
-            for i, text in enumerate(batch.column("text")):
+            for name, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 texts.append(tokenizer.ids(text.as_py()) + end)
-                documents.append(batch.column("id")[i].as_py())
+                documents.append(name)
                 held += len(texts[-1]) // 4
                 if held >= matrix_ids:
                     yield matrix()

@@ -28,7 +28,7 @@ def tokenizer_file() -> str:
 
 def test_ids_equal_the_library(tokenizer_file):
     library, own, dice = Tokenizer.from_file(tokenizer_file), ByteIds(tokenizer_file, max_chars=2000), random.Random(5)
-    for _ in range(5000):
+    for _ in range(20_000):
         text = "".join(dice.choices(PARTS, k=dice.randint(0, 9)))
         want = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(own.ids(text), "<u4").tolist() == want, repr(text)
