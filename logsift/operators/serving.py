@@ -260,7 +260,9 @@ class ServingStore:
             cells.where(F.col("table_name").isin(tables))
             .withColumn("snapshot", F.lit(snapshot).cast("long"))
             .repartition("table_name", "row_key")
-            .write.mode("append")
+            # Replaces what an unlogged attempt at the same snapshot may have left.
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name", "snapshot")
             .parquet(self.cells_path)
         )

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import quality
+from logsift.operators import erasure, intake, quality
+from logsift.operators.serving import current_cells
 from logsift.session import use_utc, work_dir
 from logsift.sources import formats, landing
 from logsift.sources.json_lines import parse_lines
-from logsift.sources.tables import read_named, read_request_log
+from logsift.sources.tables import read_named, read_request_log, table_path
+from logsift.sources.warehouse import Warehouse
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -106,3 +108,22 @@ def merge_late_logs(spark: SparkSession, base: str) -> DataFrame:
 
 def landed_field_drift(spark: SparkSession, base: str) -> DataFrame:
     return quality.landed_field_drift(_lines(spark, base))
+
+
+def nightly_log_run(spark: SparkSession, base: str) -> DataFrame:
+    """Take in all landed lines end to end; per landed file, what became of its lines."""
+    use_utc(spark)
+    warehouse = Warehouse(spark, work_dir(spark, "nightly"))
+    warehouse.adopt("request_log", table_path(base, "request_log"))
+    warehouse.write("start", {"serving_cells": current_cells(read_named(spark, base, "serving_cells"))})
+    warehouse.switch("start", replace=["serving_cells"])
+    return intake.take_in_lines(warehouse, _lines(spark, base), "first night")
+
+
+def erase_user_logs(spark: SparkSession, base: str, user_ids: tuple[int, ...] = (42,)) -> DataFrame:
+    """Erase users from the fact table, the landed lines and the published cells; rows removed per store."""
+    use_utc(spark)
+    warehouse = Warehouse(spark, work_dir(spark, "erasure"))
+    for table in ("request_log", "log_lines", "serving_cells"):
+        warehouse.adopt(table, table_path(base, table))
+    return erasure.erase_users(warehouse, user_ids, "erasure")

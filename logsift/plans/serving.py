@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators import serving as sv
+from logsift.operators import serving_audit
 from logsift.session import use_utc, work_dir
 from logsift.sources.tables import read_named, read_request_log
 
@@ -120,3 +121,8 @@ def scan_top_users_cells(spark: SparkSession, base: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, base: str) -> DataFrame:
     return sv.dashboard_overview(sv.current_cells(_versions(spark, base)))
+
+
+def audit_serving_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Every published or due cell, and whether the published tables still agree with the log."""
+    return serving_audit.audit_cells(sv.current_cells(_versions(spark, base)), _logs(spark, base))

@@ -78,30 +78,46 @@ def parsed_fields(record: Column, phrases: bool = False) -> list[Column]:
     return out
 
 
+def _is_single(line: Column) -> Column:
+    """True when the line holds one JSON value and nothing else.
+
+    In brackets, such a line is an array of one element. Text that closes the array and
+    opens another, as in ``{..}],[{..}``, would pass too, but not with a second element
+    behind it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    closes = line.contains("]") & line.contains("[")
+    return alone & (~closes | (F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2))
+
+
 def is_json_object(line: Column, record: Column) -> Column:
     """True when the line is one JSON object and nothing else.
 
-    In brackets, such a line is an array of one element. Only lines that the typed
-    parse rejected are parsed again to see whether they are objects at all.
+    Only lines that the typed parse rejected are parsed again to see whether they are
+    objects at all.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     is_object = record.getField(_BAD).isNull() | F.from_json(line, "map<string,string>", _OPTIONS).isNotNull()
-    return F.coalesce(alone & is_object, F.lit(False))
+    return F.coalesce(_is_single(line) & is_object, F.lit(False))
 
 
 def parse_lines(
-    lines: DataFrame, keep: list[str] | None = None, *, well_formed: bool = False, phrases: bool = False
+    lines: DataFrame,
+    keep: list[str] | None = None,
+    *,
+    well_formed: bool = False,
+    phrases: bool = False,
+    blank: bool = False,
 ) -> DataFrame:
     """Parse the ``line`` column of ``lines`` into the twelve log fields.
 
     ``keep`` names input columns carried through in front (``file_name``,
     ``line_no``). With ``well_formed`` a boolean column says whether each line
     was a JSON object. With ``phrases`` warn_detail is the list of phrases, null
-    unless its JSON value is an array of strings. Blank lines are dropped; every
-    other line gives one row.
+    unless its JSON value is an array of strings. Every line gives one row, blank
+    ones only with ``blank``; they are then like any line that is no object.
     """
     keep = keep or []
-    staged = lines.where(~is_blank("line")).select(
+    staged = (lines if blank else lines.where(~is_blank("line"))).select(
         *keep, F.col("line").alias("__line"), _record(F.col("line"), phrases).alias(_PARSED)
     )
     checked = staged.select(*keep, _PARSED, is_json_object(F.col("__line"), F.col(_PARSED)).alias("__object"))
@@ -114,7 +130,6 @@ def parse_lines(
 
 def field_types(line: Column) -> Column:
     """The keys of a JSON object line with the JSON types of their values; null for any other line."""
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
 
     def field(entry: Column) -> Column:
         kind = F.coalesce(F.schema_of_variant(entry["value"]), F.lit("VOID"))
@@ -123,8 +138,10 @@ def field_types(line: Column) -> Column:
             name = name.when(kind == variant, json)
         return F.struct(entry["key"].alias("field"), name.otherwise("number").alias("json_type"))
 
-    entries = F.map_entries(F.from_json(line, "map<string,variant>", _OPTIONS))
-    return F.when(alone, F.array_distinct(F.transform(entries, field)))
+    found = F.from_json(line, "map<string,variant>", _OPTIONS)
+    # Of a key that stands twice, the first value counts.
+    entries = F.filter(F.map_entries(found), lambda entry, i: F.array_position(F.map_keys(found), entry["key"]) == i + 1)
+    return F.when(_is_single(line), F.transform(entries, field))
 
 
 def parse_warn_detail(text: str | Column = "warn_detail") -> Column:
