@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import count_rows, percent, utc_date
+from logsift.functions.columns import count_rows, exact_div, percent, utc_date
 from logsift.sources.tables import stored
 
 #: From sign-in through basket and order to payment.
@@ -147,3 +147,51 @@ SELECT service, next_service, t.errors, count(*) FILTER (WHERE follows) AS follo
 FROM near JOIN (SELECT service, count(*) AS errors FROM errors GROUP BY service) t USING (service)
 GROUP BY service, next_service, t.errors
 """
+
+
+def last_success_before_error(logs: DataFrame) -> DataFrame:
+    """Every failed request with the same user's last successful request strictly before it.
+
+    Returns the error's timestamp, user_id, service, endpoint and error_code, with
+    last_success_at, last_success_endpoint (the smallest of several at that time) and
+    seconds_since_success; these are null if there is none.
+
+    A success is looked for within the error's own minute first. Beyond it, the last
+    success of each earlier minute is enough, so a busy user is spread over as many tasks
+    as there are minutes.
+    """
+    minute, place = 60_000_000, ["user_id", "minute"]
+    failed = F.coalesce(F.col("level") == "ERROR", F.lit(False))
+    placed = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    error = ["timestamp", "user_id", "service", "endpoint", "error_code"]
+    at = F.unix_micros("timestamp")
+    good = logs.where(~failed & placed).groupBy("user_id", at.alias("at")).agg(F.min("endpoint").alias("endpoint"))
+    good = good.select("user_id", "at", F.struct("at", "endpoint").alias("success"))
+    errors = logs.where(failed & placed).select("user_id", at.alias("at"), F.struct(*error).alias("error"))
+    both = good.unionByName(errors, allowMissingColumns=True).withColumn("minute", exact_div(F.col("at"), minute))
+
+    before = Window.partitionBy(*place).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    near = both.withColumn("near", F.max("success").over(before)).where(F.col("error").isNotNull())
+    earlier = Window.partitionBy("user_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = both.groupBy(*place).agg(F.max("success").alias("success"), F.count("error").alias("errors"))
+    minutes = minutes.withColumn("far", F.max("success").over(earlier)).where(F.col("errors") > 0).select(*place, "far")
+    found = near.join(minutes, place).select("error.*", "at", F.coalesce("near", "far").alias("last"))
+    nothing = logs.where(failed & ~placed).select(*error, F.lit(None).cast("long").alias("at"), F.lit(None).cast("struct<at:long,endpoint:string>").alias("last"))
+    return found.unionByName(nothing).select(
+        *error,
+        F.timestamp_micros("last.at").alias("last_success_at"),
+        F.col("last.endpoint").alias("last_success_endpoint"),
+        ((F.col("at") - F.col("last.at")) / 1e6).alias("seconds_since_success"),
+    )
+
+
+LAST_SUCCESS_BEFORE_ERROR_SQL = """
+WITH good AS (
+  SELECT user_id, "timestamp" AS moment, min(endpoint) AS endpoint FROM request_log
+  WHERE level IS DISTINCT FROM 'ERROR' AND user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2)
+SELECT e."timestamp", e.user_id, e.service, e.endpoint, e.error_code, g.moment AS last_success_at,
+       g.endpoint AS last_success_endpoint,
+       (epoch_us(e."timestamp") - epoch_us(g.moment)) / 1e6 AS seconds_since_success
+FROM (SELECT * FROM request_log WHERE level = 'ERROR') e
+ASOF LEFT JOIN good g ON e.user_id = g.user_id AND e."timestamp" > g.moment
+"""

@@ -127,3 +127,9 @@ def erase_user_logs(spark: SparkSession, base: str, user_ids: tuple[int, ...] =
     for table in ("request_log", "log_lines", "serving_cells"):
         warehouse.adopt(table, table_path(base, table))
     return erasure.erase_users(warehouse, user_ids, "erasure")
+
+
+def landing_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of lines that the edge proxies sent but that never arrived."""
+    use_utc(spark)
+    return landing.landing_gaps(read_named(spark, base, "edge_requests"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import breakdowns, dashboard, enrich, forecast, journeys, reports, sketches
+from logsift.operators import breakdowns, dashboard, enrich, forecast, journeys, reports, sketches, templates
 from logsift.session import use_utc
 from logsift.sources.tables import read_named, read_request_log
 
@@ -218,3 +218,13 @@ def error_cascades(spark: SparkSession, base: str) -> DataFrame:
 
 def request_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecast.request_forecast(_logs(spark, base))
+
+
+def last_success_before_error(spark: SparkSession, base: str) -> DataFrame:
+    """For every failed request, what last worked for the same user and how long before."""
+    return journeys.last_success_before_error(_logs(spark, base))
+
+
+def message_templates(spark: SparkSession, base: str) -> DataFrame:
+    """The kinds of message in the log, with the parts that vary left open."""
+    return templates.message_templates(_logs(spark, base))

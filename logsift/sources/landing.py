@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.functions.columns import count_rows
+from logsift.functions.columns import count_rows, exact_div
 from logsift.sources.json_lines import is_blank, parse_lines, read_json_logs
 from logsift.sources.formats import write_parquet
 from logsift.sources.tables import stored
@@ -157,3 +157,61 @@ def convert_json_logs(spark: SparkSession, src: str, dst: str, *, path_glob: str
     """
     parsed = read_json_logs(spark, src, path_glob=path_glob).drop("file_name")
     return _write_counted(parsed, dst)
+
+
+def landing_gaps(arrived: DataFrame, block_lines: int = 100_000) -> DataFrame:
+    """The runs of lines that each file lost on its way, with the times of the lines around them.
+
+    ``arrived`` has file_name, line_no, file_lines (lines sent) and timestamp. Returns
+    first_line, last_line and missing_lines of each unbroken run, and before_at and
+    after_at, null at the ends of a file. Neighbouring lines are compared within blocks of
+    ``block_lines`` numbers and then across blocks, so a large file is split over tasks.
+    """
+    block = exact_div(F.col("line_no") - 1, block_lines).alias("block")
+    lines = arrived.groupBy("file_name", "line_no", block).agg(F.max("file_lines").alias("sent"), F.max("timestamp").alias("at"))
+    here = F.struct(F.col("line_no").alias("line"), F.col("at"))
+
+    def runs(pairs: DataFrame) -> DataFrame:
+        lost = pairs.where(F.col("after.line") - F.col("before.line") > 1)
+        first, last = F.col("before.line") + 1, F.col("after.line") - 1
+        return lost.select(
+            "file_name",
+            first.alias("first_line"),
+            last.alias("last_line"),
+            (last - first + 1).alias("missing_lines"),
+            F.col("before.at").alias("before_at"),
+            F.col("after.at").alias("after_at"),
+        )
+
+    inside = Window.partitionBy("file_name", "block").orderBy("line_no")
+    within = lines.select("file_name", here.alias("before"), F.lead(here).over(inside).alias("after"))
+
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.min(here).alias("first"), F.max(here).alias("last"), F.max(F.greatest("sent", "line_no")).alias("sent")
+    )
+    nothing = F.lit(None).cast("timestamp").alias("at")
+    by_block = Window.partitionBy("file_name").orderBy("block")
+    length = F.max("sent").over(Window.partitionBy("file_name"))
+    start = F.coalesce(F.lag("last").over(by_block), F.struct(F.lit(0).cast("long").alias("line"), nothing))
+    end = F.when(F.lead("block").over(by_block).isNull(), F.struct((length + 1).alias("line"), nothing))
+    blocks = blocks.select("file_name", "first", "last", start.alias("start"), end.alias("end"))
+    sides = (F.struct(F.col(x).alias("before"), F.col(y).alias("after")) for x, y in (("start", "first"), ("last", "end")))
+    ends = blocks.select("file_name", F.explode(F.array(*sides)).alias("pair"))
+    return runs(within).unionByName(runs(ends.select("file_name", "pair.*")))
+
+
+LANDING_GAPS_SQL = """
+WITH lines AS (
+  SELECT file_name, line_no, max("timestamp") AS moment, greatest(max(file_lines), line_no) AS sent
+  FROM edge_requests GROUP BY file_name, line_no),
+ends AS (
+  SELECT file_name, line_no, moment FROM lines
+  UNION ALL SELECT file_name, 0, NULL FROM lines GROUP BY file_name
+  UNION ALL SELECT file_name, max(sent) + 1, NULL FROM lines GROUP BY file_name),
+pairs AS (
+  SELECT file_name, line_no, moment, lead(line_no) OVER f AS next_no, lead(moment) OVER f AS next_moment
+  FROM ends WINDOW f AS (PARTITION BY file_name ORDER BY line_no))
+SELECT file_name, line_no + 1 AS first_line, next_no - 1 AS last_line, next_no - line_no - 1 AS missing_lines,
+       moment AS before_at, next_moment AS after_at
+FROM pairs WHERE next_no - line_no > 1
+"""

@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["request_log", "log_lines", "accounts", "probe_keys", "serving_cells"]
+TABLES = ["request_log", "log_lines", "accounts", "probe_keys", "serving_cells", "edge_requests"]
 
 
 def data_root() -> str:
