@@ -1,8 +1,8 @@
 """End-to-end streaming jobs over a landing folder.
 
 Every job first runs (or resumes) the ingest stream from ``landing`` into the
-ingested fact table under ``base``, then runs its own aggregation over that
-table as a stream into a changelog, and returns the current result. All
+ingested fact table under ``base``, then summarizes that table as a stream into
+a changelog, and returns the current result. All
 checkpoints live under ``base``, so calling a job again after new files have
 landed, or after a crash, resumes where the last run committed: nothing is
 lost or counted twice.
@@ -54,23 +54,31 @@ def ingested_table(spark: SparkSession, landing: str, layout: StreamLayout, **op
     return spark.read.schema(INGESTED_SCHEMA).parquet(layout.table).select(*LOG_FIELDS, "file_name", "line_no")
 
 
-def _aggregate(spark: SparkSession, landing: str, layout: StreamLayout, name: str, build, max_files_per_trigger=None) -> str:
+# The summaries kept live over the ingested table, by changelog name.
+LIVE_SUMMARIES = {
+    "service_windows": win.SERVICE_WINDOWS,
+    "endpoint_windows": win.ENDPOINT_WINDOWS,
+    "user_hours": win.USER_HOURS,
+    "late_lines": win.LATE_LINES,
+    "session_buckets": ses.SESSION_BUCKETS,
+}
+
+
+def current(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:
+    """What a live summary has found so far."""
+    return sinks.read_summary(spark, layout.changelog(name), LIVE_SUMMARIES[name])
+
+
+def _summarize(spark: SparkSession, landing: str, layout: StreamLayout, name: str, max_files_per_trigger=None) -> DataFrame:
     run_ingest(spark, landing, layout, max_files_per_trigger=max_files_per_trigger)
-    sinks.use_rocksdb_state(spark)
-    # Each trigger takes whole ingest commits, in commit order. Splitting a commit
-    # across triggers could advance the watermark past rows of the same commit
-    # that are still unread; whole commits keep batches in landing order, which is
-    # what bounds lateness by the landing delay. Batch size is bounded upstream.
     events = ingested_events(spark, layout.table)
-    sink = layout.changelog(name)
-    sinks.write_changelog(build(events), sink, layout.checkpoint(name))
-    return sink
+    sinks.write_changelog(events, layout.changelog(name), layout.checkpoint(name), summary=LIVE_SUMMARIES[name])
+    return current(spark, layout, name)
 
 
 def service_error_windows(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
     """Requests and errors per service in 5-minute tumbling windows of request time."""
-    sink = _aggregate(spark, landing, layout, "service_windows", win.service_error_windows, **options)
-    return win.service_error_windows_view(spark, sink)
+    return _summarize(spark, landing, layout, "service_windows", **options)
 
 
 def error_spike_alerts(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
@@ -80,30 +88,22 @@ def error_spike_alerts(spark: SparkSession, landing: str, layout: StreamLayout,
 
 def endpoint_latency_windows(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
     """Count, mean and maximum latency per endpoint over 10-minute windows every 5 minutes."""
-    sink = _aggregate(spark, landing, layout, "endpoint_windows", win.endpoint_latency_windows, **options)
-    return sinks.read_changelog(spark, sink, win.ENDPOINT_WINDOW_KEY).select(
-        "window_start", "endpoint", "request_count", "avg_response_time", "max_response_time"
-    )
+    return win.with_mean_latency(_summarize(spark, landing, layout, "endpoint_windows", **options))
 
 
 def top_users_per_hour(spark: SparkSession, landing: str, layout: StreamLayout, n: int = 10, **options) -> DataFrame:
     """The ``n`` busiest users of each UTC clock hour, ranked by requests then user id."""
-    sink = _aggregate(spark, landing, layout, "user_hours", win.user_hour_counts, **options)
-    return win.top_users_per_hour(sinks.read_changelog(spark, sink, win.USER_HOUR_KEY), n)
+    return win.top_users_per_hour(_summarize(spark, landing, layout, "user_hours", **options), n)
 
 
 def late_lines(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
     """Per landed file: lines, timed lines, lines over an hour older than the landing, largest delay."""
-    sink = _aggregate(spark, landing, layout, "late_lines", win.late_lines_per_file, **options)
-    return sinks.read_changelog(spark, sink, win.LATE_LINES_KEY).select(
-        "file_name", "landed_at", "lines", "timed_lines", "late_lines", "max_delay_seconds"
-    )
+    return _summarize(spark, landing, layout, "late_lines", **options)
 
 
 def user_sessions(spark: SparkSession, landing: str, layout: StreamLayout, **options) -> DataFrame:
     """Live sessions: bucket summaries kept by the stream, joined into sessions on read."""
-    sink = _aggregate(spark, landing, layout, "session_buckets", ses.session_buckets, **options)
-    buckets = sinks.read_changelog(spark, sink, ses.BUCKET_KEY)
+    buckets = _summarize(spark, landing, layout, "session_buckets", **options)
     return ses.sessions_from_buckets(buckets).select("user_id", "session_start", "session_end", "request_count")
 
 
@@ -114,16 +114,6 @@ def distinct_lines(spark: SparkSession, landing: str, layout: StreamLayout, *, m
     return ing.distinct_lines_view(spark, sink)
 
 
-# The aggregations kept live over the ingested table, by changelog name.
-LIVE_AGGREGATIONS = {
-    "service_windows": win.service_error_windows,
-    "endpoint_windows": win.endpoint_latency_windows,
-    "user_hours": win.user_hour_counts,
-    "late_lines": win.late_lines_per_file,
-    "session_buckets": ses.session_buckets,
-}
-
-
 def start_live(
     spark: SparkSession,
     landing: str,
@@ -132,14 +122,12 @@ def start_live(
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> list:
-    """Start the ingest stream and every live aggregation as continuously running queries.
+    """Start the ingest stream and every live summary as continuously running queries.
 
     Each query triggers every ``processing_time`` and keeps its own checkpoint
     under ``layout``, so the set can be stopped and started again at any time.
-    One bounded ingest pass runs first, so the ingested table the aggregations
-    follow exists before they start. The current results are read with the same
-    view functions as a bounded run (``sinks.read_changelog`` over
-    ``layout.changelog(name)``). Returns the query handles.
+    One bounded ingest pass runs first, so the ingested table the summaries follow
+    exists before they start. ``current`` reads their results. Returns the query handles.
     """
     run_ingest(spark, landing, layout, max_files_per_trigger=max_files_per_trigger)
     sinks.use_rocksdb_state(spark)
@@ -149,13 +137,13 @@ def start_live(
             parsed, layout.table, layout.checkpoint("ingest"), available_now=False, processing_time=processing_time
         )
     ]
-    for name, build in LIVE_AGGREGATIONS.items():
-        events = ingested_events(spark, layout.table)
+    for name, summary in LIVE_SUMMARIES.items():
         queries.append(
             sinks.write_changelog(
-                build(events),
+                ingested_events(spark, layout.table),
                 layout.changelog(name),
                 layout.checkpoint(name),
+                summary=summary,
                 available_now=False,
                 processing_time=processing_time,
             )

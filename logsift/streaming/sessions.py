@@ -6,8 +6,8 @@ in two steps:
 
 1. a grouped aggregation per (user, 30-minute bucket) keeps the first and last
    request time and the count. It has partial aggregation, so a user making a
-   third of all requests costs one row per bucket and task, and in a stream it
-   is an ordinary update-mode aggregation;
+   third of all requests costs one row per bucket and task, and a stream adds up
+   what its micro-batches found;
 2. per user, the bucket summaries (at most 48 a day) are ordered by time and a
    new session starts where the gap from the previous bucket's last request to
    this bucket's first is 30 minutes or more.
@@ -22,13 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import count_rows
-from logsift.streaming.windows import LATENESS
+from logsift.streaming.sinks import Summary
 
 GAP_MINUTES = 30
 _GAP_US = GAP_MINUTES * 60 * 1_000_000
 
-BUCKET_KEY = ["user_id", "bucket_start"]
-
 
 def _with_user_time(events: DataFrame) -> DataFrame:
     return events.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
@@ -46,9 +44,14 @@ def _bucket_summaries(events: DataFrame) -> DataFrame:
     )
 
 
-def session_buckets(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming step 1: per user and 30-minute bucket, first/last request and count."""
-    return _bucket_summaries(_with_user_time(events).withWatermark("timestamp", lateness))
+def session_buckets(events: DataFrame) -> DataFrame:
+    """Step 1: per user and 30-minute bucket, first and last request and count."""
+    return _bucket_summaries(_with_user_time(events))
+
+
+SESSION_BUCKETS = Summary(
+    session_buckets, ["user_id", "bucket_start"], {"first_us": F.min, "last_us": F.max, "request_count": F.sum}
+)
 
 
 def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
@@ -69,4 +72,4 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
 
 def sessions_batch(events: DataFrame) -> DataFrame:
     """Sessions over a table of requests (null users and timestamps left out)."""
-    return sessions_from_buckets(_bucket_summaries(_with_user_time(events)))
+    return sessions_from_buckets(session_buckets(events))

@@ -1,17 +1,20 @@
 """Streaming sinks and how a bounded run is driven.
 
-Aggregations run in update mode and write every micro-batch's changed rows to
-a changelog table, partitioned by batch id. A retried batch overwrites exactly
-its own partition, so with the query checkpoint the changelog is exactly-once
-across failures and restarts. The current result is the latest row per key;
-rows flagged as deleted (tombstones) remove their key.
+Every micro-batch writes its rows to a changelog table, partitioned by batch id.
+A retried batch overwrites exactly its own partition, so with the query checkpoint
+the changelog is exactly-once across failures and restarts.
+
+A changelog holds either partial results (``Summary``), which are added up when it is
+read, or changed rows, of which the latest per key counts; of those, rows flagged as
+deleted (tombstones) remove their key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +22,20 @@ BATCH = "batch_id"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@dataclass(frozen=True)
+class Summary:
+    """An aggregation made from partial results, one set per micro-batch.
+
+    ``of`` summarizes the rows of a batch; rows with the same ``key`` are later combined
+    column by column. No state is kept between batches and nothing depends on the order
+    of rows, so no row is ever too late, and a wrong timestamp harms no other row.
+    """
+
+    of: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+    combine: Mapping[str, Callable[[str], Column]]
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed), not in executor heap."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -41,19 +58,22 @@ def write_changelog(
     sink: str,
     checkpoint: str,
     *,
+    summary: Summary | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run ``updates`` (an update-mode stream) into a batch-partitioned changelog at ``sink``.
+    """Run ``updates`` into a batch-partitioned changelog at ``sink``.
 
-    With ``available_now`` the query processes everything present and stops;
+    With ``summary`` they are plain rows, summarized batch by batch; without, they come
+    from an update-mode aggregation and are written as they are. With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running on ``processing_time`` and the handle is returned.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
+        rows = summary.of(batch) if summary else batch
+        rows.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = updates.writeStream.outputMode("append" if summary else "update").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, processing_time)
 
 
@@ -76,6 +96,11 @@ def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in (*values, BATCH)])
 
 
+def _combined(rows: DataFrame, summary: Summary) -> DataFrame:
+    columns = [how(name).alias(name) for name, how in summary.combine.items()]
+    return rows.groupBy(*summary.key).agg(*columns, F.max(BATCH).alias(BATCH))
+
+
 def _log_rows(spark: SparkSession, sink: str, compacted: str | None) -> DataFrame:
     log = spark.read.parquet(sink)
     if compacted is None:
@@ -103,6 +128,20 @@ def read_changelog(
     return out
 
 
+def read_summary(spark: SparkSession, sink: str, summary: Summary, compacted: str | None = None) -> DataFrame:
+    """The current results of a summary: all partial results combined.
+
+    With ``compacted`` naming a table written by ``compact_summary``, only batches after
+    it are read from the changelog.
+    """
+    return _combined(_log_rows(spark, sink, compacted), summary).drop(BATCH)
+
+
+def compact_summary(spark: SparkSession, sink: str, summary: Summary, dst: str, previous: str | None = None) -> None:
+    """Fold a summary's changelog (and an earlier compaction) into one row per key at ``dst``, a new folder."""
+    _combined(_log_rows(spark, sink, previous), summary).write.mode("errorifexists").parquet(dst)
+
+
 def compact_changelog(
     spark: SparkSession, sink: str, keys: Sequence[str], dst: str, previous: str | None = None
 ) -> None:

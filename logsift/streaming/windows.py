@@ -1,35 +1,29 @@
 """Live windowed reports over the ingested fact stream.
 
-Each report is a streaming aggregation with an event-time watermark on the
-request ``timestamp``. Lines land at most 48 hours after their requests, so the
-watermark trails the latest request time by ``LATENESS`` (48 hours plus a
-margin): no row is ever dropped as late, and window state older than that is
-released. Aggregations run in update mode into a changelog
-(``logsift.streaming.sinks``); the ``*_view`` functions turn a changelog into
-the current result, which after all lines have arrived is the final one,
-whatever the batch boundaries or restarts were.
+Each report is a summary (``logsift.streaming.sinks``): every micro-batch adds its own
+counts, sums and maxima per window, and reading adds them up. Lines count however late
+they land and whatever times other lines carry, and after all lines have arrived the
+result is the final one, whatever the batch boundaries or restarts were.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import count_errors, count_rows, percent
-from logsift.streaming import sinks
+from logsift.streaming.sinks import Summary
 
-LATENESS = "49 hours"
 
+def timed(events: DataFrame) -> DataFrame:
+    """Events with a timestamp."""
+    return events.where(F.col("timestamp").isNotNull())
 
-def timed(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Events with a timestamp, watermarked on it."""
-    return events.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", lateness)
 
-
-def service_error_windows(events: DataFrame, lateness: str = LATENESS, width: str = "5 minutes") -> DataFrame:
+def service_error_windows(events: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Requests and errors per service in tumbling windows of request time."""
     return (
-        timed(events, lateness)
+        timed(events)
         .groupBy(F.window("timestamp", width).alias("w"), "service")
         .agg(count_rows().alias("request_count"), count_errors().alias("error_count"))
         .select(
@@ -42,13 +36,9 @@ def service_error_windows(events: DataFrame, lateness: str = LATENESS, width: st
     )
 
 
-SERVICE_WINDOW_KEY = ["window_start", "service"]
-
-
-def service_error_windows_view(spark: SparkSession, sink: str) -> DataFrame:
-    return sinks.read_changelog(spark, sink, SERVICE_WINDOW_KEY).select(
-        "window_start", "window_end", "service", "request_count", "error_count"
-    )
+SERVICE_WINDOWS = Summary(
+    service_error_windows, ["window_start", "window_end", "service"], {"request_count": F.sum, "error_count": F.sum}
+)
 
 
 def error_spike_alerts(windows: DataFrame, min_requests: int = 10, min_error_rate: float = 25.0) -> DataFrame:
@@ -59,29 +49,39 @@ def error_spike_alerts(windows: DataFrame, min_requests: int = 10, min_error_rat
     )
 
 
-def endpoint_latency_windows(
-    events: DataFrame, lateness: str = LATENESS, width: str = "10 minutes", slide: str = "5 minutes"
-) -> DataFrame:
-    """Count, mean and maximum latency per endpoint over sliding windows."""
+def endpoint_latency_windows(events: DataFrame, width: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Count, sum and maximum of latency per endpoint over sliding windows."""
+    latency = F.col("response_time")
     return (
-        timed(events, lateness)
+        timed(events)
         .groupBy(F.window("timestamp", width, slide).alias("w"), "endpoint")
         .agg(
             count_rows().alias("request_count"),
-            F.avg("response_time").alias("avg_response_time"),
-            F.max("response_time").alias("max_response_time"),
+            F.count(latency).alias("latency_count"),
+            F.sum(latency.cast("long")).alias("latency_sum"),
+            F.max(latency).alias("max_response_time"),
         )
-        .select(F.col("w.start").alias("window_start"), "endpoint", "request_count", "avg_response_time", "max_response_time")
+        .select(F.col("w.start").alias("window_start"), "endpoint", "request_count", "latency_count", "latency_sum", "max_response_time")
     )
 
 
-ENDPOINT_WINDOW_KEY = ["window_start", "endpoint"]
+ENDPOINT_WINDOWS = Summary(
+    endpoint_latency_windows,
+    ["window_start", "endpoint"],
+    {"request_count": F.sum, "latency_count": F.sum, "latency_sum": F.sum, "max_response_time": F.max},
+)
 
 
-def user_hour_counts(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def with_mean_latency(windows: DataFrame) -> DataFrame:
+    """Endpoint windows with their mean latency, null if no request has one."""
+    mean = F.try_divide(F.col("latency_sum").cast("double"), F.col("latency_count"))
+    return windows.select("window_start", "endpoint", "request_count", mean.alias("avg_response_time"), "max_response_time")
+
+
+def user_hour_counts(events: DataFrame) -> DataFrame:
     """Requests per user and UTC clock hour (null users left out)."""
     return (
-        timed(events, lateness)
+        timed(events)
         .where(F.col("user_id").isNotNull())
         .groupBy(F.window("timestamp", "1 hour").alias("w"), "user_id")
         .agg(count_rows().alias("request_count"))
@@ -89,7 +89,7 @@ def user_hour_counts(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
 
 
-USER_HOUR_KEY = ["window_start", "user_id"]
+USER_HOURS = Summary(user_hour_counts, ["window_start", "user_id"], {"request_count": F.sum})
 
 
 def top_users_per_hour(counts: DataFrame, n: int = 10) -> DataFrame:
@@ -104,10 +104,7 @@ def top_users_per_hour(counts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def late_lines_per_file(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    """Per landed file: lines, timed lines, lines more than an hour older than the landing, max delay.
-
-    Files may arrive in any order, so the state keeps one small row per file.
-    """
+    """Per landed file: lines, timed lines, lines more than an hour older than the landing, max delay."""
     delay = (F.unix_micros("landed_at") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return (
         events.groupBy("file_name", "landed_at")
@@ -120,4 +117,8 @@ def late_lines_per_file(events: DataFrame, late_after_seconds: int = 3600) -> Da
     )
 
 
-LATE_LINES_KEY = ["file_name"]
+LATE_LINES = Summary(
+    late_lines_per_file,
+    ["file_name", "landed_at"],
+    {"lines": F.sum, "timed_lines": F.sum, "late_lines": F.sum, "max_delay_seconds": F.max},
+)

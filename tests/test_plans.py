@@ -69,17 +69,13 @@ def test_exact_percentiles_shuffle_a_histogram_not_raw_groups(spark):
     assert "partial_count" in plan
 
 
-def test_windows_have_watermarks_and_ingest_drops_nothing_as_late(spark, tmp_path):
-    from logsift.streaming import ingest, sessions, windows
+def test_streams_drop_nothing_as_late(spark, tmp_path):
+    from logsift.streaming import ingest, jobs
     from logsift.streaming.sources import ingested_events, landed_lines
 
     events = ingested_events(spark, str(tmp_path))
-    for build in (windows.service_error_windows, windows.endpoint_latency_windows, windows.user_hour_counts,
-                  sessions.session_buckets):
-        plan = build(events)._jdf.queryExecution().analyzed().toString()
-        assert "EventTimeWatermark" in plan, build.__name__
     parsed = ingest.parse_landed(landed_lines(spark, str(tmp_path)))
-    for df in (parsed, windows.late_lines_per_file(events)):
+    for df in (parsed, events, *(summary.of(events) for summary in jobs.LIVE_SUMMARIES.values())):
         assert "EventTimeWatermark" not in df._jdf.queryExecution().analyzed().toString()
 
 

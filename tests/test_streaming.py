@@ -75,6 +75,20 @@ def test_windows_count_late_lines_across_runs(spark):
     assert out[(dt.datetime(2026, 3, 2, 16, 0), "billing-service")] == (1, 0)
 
 
+def test_a_future_timestamp_hides_no_other_request(spark):
+    run = work_dir(spark, "test_stream_future")
+    landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
+    times = [T0, dt.datetime(2099, 1, 1), T0 + dt.timedelta(hours=1), T0 - dt.timedelta(hours=47)]
+    for i, at in enumerate(times):
+        land(spark, landing, f"{i}.jsonl", T0 + dt.timedelta(hours=i), [line(at, i)])
+        found = jobs.service_error_windows(spark, f"{landing}/*", layout)
+    assert sorted(r.window_start for r in found.collect()) == sorted(times)
+    assert jobs.user_sessions(spark, f"{landing}/*", layout).count() == 4
+    assert jobs.top_users_per_hour(spark, f"{landing}/*", layout).count() == 4
+    latencies = jobs.endpoint_latency_windows(spark, f"{landing}/*", layout).collect()
+    assert len(latencies) == 8 and {(r.request_count, r.avg_response_time) for r in latencies} == {(1, 100.0)}
+
+
 def test_sessions_merge_when_a_late_line_bridges_them(spark):
     run = work_dir(spark, "test_stream_sessions")
     landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
@@ -158,15 +172,15 @@ def test_compacted_changelog_reads_the_same(spark):
     jobs.service_error_windows(spark, f"{landing}/*", layout)
     sink = layout.changelog("service_windows")
     first = f"{run}/compacted-1"
-    sinks.compact_changelog(spark, sink, win.SERVICE_WINDOW_KEY, first)
+    sinks.compact_summary(spark, sink, win.SERVICE_WINDOWS, first)
     land(spark, landing, "b.jsonl", T0 + dt.timedelta(minutes=5), [line(T0 + dt.timedelta(minutes=1), 3)])
     land(spark, landing, "c.jsonl", T0 + dt.timedelta(minutes=9), [line(T0 + dt.timedelta(minutes=6), 4)])
     full = jobs.service_error_windows(spark, f"{landing}/*", layout)
-    via_base = sinks.read_changelog(spark, sink, win.SERVICE_WINDOW_KEY, compacted=first).select(*full.columns)
+    via_base = sinks.read_summary(spark, sink, win.SERVICE_WINDOWS, compacted=first).select(*full.columns)
     assert sorted(full.collect()) == sorted(via_base.collect())
     second = f"{run}/compacted-2"
-    sinks.compact_changelog(spark, sink, win.SERVICE_WINDOW_KEY, second, previous=first)
-    again = sinks.read_changelog(spark, sink, win.SERVICE_WINDOW_KEY, compacted=second).select(*full.columns)
+    sinks.compact_summary(spark, sink, win.SERVICE_WINDOWS, second, previous=first)
+    again = sinks.read_summary(spark, sink, win.SERVICE_WINDOWS, compacted=second).select(*full.columns)
     assert sorted(full.collect()) == sorted(again.collect())
     assert {(r.window_start, r.request_count) for r in full.collect()} == {
         (T0, 3), (T0 + dt.timedelta(minutes=5), 1)
@@ -174,9 +188,6 @@ def test_compacted_changelog_reads_the_same(spark):
 
 
 def test_live_queries_start_and_stop(spark):
-    from logsift.streaming import sinks
-    from logsift.streaming import windows as win
-
     run = work_dir(spark, "test_stream_live")
     landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
     land(spark, landing, "a.jsonl", T0, [line(T0, 1, level="ERROR"), line(T0, 2)])
@@ -187,5 +198,5 @@ def test_live_queries_start_and_stop(spark):
     finally:
         for q in queries:
             q.stop()
-    windows = sinks.read_changelog(spark, layout.changelog("service_windows"), win.SERVICE_WINDOW_KEY).collect()
+    windows = jobs.current(spark, layout, "service_windows").collect()
     assert [(r.request_count, r.error_count) for r in windows] == [(2, 1)]
