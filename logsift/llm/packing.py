@@ -7,7 +7,6 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,18 +157,20 @@ def pack_documents(
     pieces = stored(token_pieces(docs, tokenizer_file, capacity=capacity, end_id=end_id, id_col=id_col, text_col=text_col), "packing")
     shards = max(1, -(-pieces.count() // shard_pieces))
 
-    def run(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["length", "ids_crc32", "id", "piece"], ascending=False, ignore_index=True)
-        lengths = shard["length"].tolist()
+    def run(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "descending") for name in ("length", "ids_crc32", "id", "piece")])
+        lengths = shard["length"].to_pylist()
         sequence, offset = [0] * len(lengths), [0] * len(lengths)
+        first = shard["shard"][0].as_py() * 2**32
         for b, members in enumerate(pack(lengths, capacity)):
             at = 0
             for i in members:
-                sequence[i], offset[i] = b, at
+                sequence[i], offset[i] = first + b, at
                 at += lengths[i]
-        return shard.assign(sequence_id=shard["shard"] * 2**32 + sequence, offset=offset).drop(columns="shard")
+        placed = shard.drop_columns(["shard"]).append_column("sequence_id", pa.array(sequence, pa.int64()))
+        return placed.append_column("offset", pa.array(offset, pa.int64()))
 
     columns = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
     dealt = pieces.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)))
-    packed = dealt.groupBy("shard").applyInPandas(run, f"{columns}, sequence_id long, offset long")
+    packed = dealt.groupBy("shard").applyInArrow(run, f"{columns}, sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_col)

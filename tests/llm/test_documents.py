@@ -77,6 +77,12 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert len(sequences) == -(-sum(r.length for r in rows) // 4096)
 
 
+def test_packing_keeps_large_ids_beside_a_null_one(spark):
+    ids = [2**60 + i for i in range(1, 6)] + [None]
+    table = spark.createDataFrame([(i, "some text") for i in ids], "doc_id long, text string")
+    assert Counter(r.doc_id for r in packing.pack_documents(table).collect()) == Counter(ids)
+
+
 def test_word_ids_equal_the_library_for_every_latin_letter():
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(file)
