@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -53,6 +54,7 @@ class Page(HTMLParser):
         self.tags, self.parents, self.names = ["html"], [-1], [frozenset()]
         self.blocks: list[tuple[int, str]] = []
         self._open, self._text, self._at, self._hidden = [0], [], 0, 0
+        self._open_tags: Counter[str] = Counter()
         self.links = [0]
         self.feed(html)
         self.close()
@@ -67,11 +69,14 @@ class Page(HTMLParser):
     def _close(self, depth: int) -> None:
         for element in self._open[depth:]:
             self._hidden -= self.tags[element] in _HIDDEN
+            self._open_tags[self.tags[element]] -= 1
             if self.tags[element] in _BLOCK:
                 self._end_block()
         del self._open[depth:]
 
     def _close_nearest(self, tags: frozenset[str] | set[str], within: frozenset[str] | set[str] = frozenset()) -> None:
+        if not any(self._open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[depth]]
             if tag in tags:
@@ -80,7 +85,7 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and tag in (self.tags[e] for e in self._open[1:]) or tag == "html":
+        if tag == "html" or tag == "body" and self._open_tags[tag]:
             return
         if tag == "body" or tag not in _IN_HEAD and self.tags[self._open[-1]] == "head":
             self._close_nearest({"head"})
@@ -100,6 +105,7 @@ class Page(HTMLParser):
         self.links.append(0)
         self._open.append(len(self.tags) - 1)
         self._hidden += tag in _HIDDEN
+        self._open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -117,7 +123,7 @@ class Page(HTMLParser):
             # A block belongs to the innermost block element around its beginning.
             self._at = next(e for e in reversed(self._open) if self.tags[e] in _BLOCK)
         self._text.append(data)
-        if not data.isspace() and any(self.tags[e] == "a" for e in self._open):
+        if not data.isspace() and self._open_tags["a"]:
             self.links[self._at] += len(data)
 
     def features(self) -> np.ndarray:
@@ -142,6 +148,9 @@ class Page(HTMLParser):
         around = np.array([siblings[max(p, 0)] for p in parents])
         tells = lambda tags, names: np.array([(t in tags) + bool(n & names) for t, n in zip(self.tags, self.names)], float)
         side, main = tells(_SIDE_TAGS, _SIDE_WORDS), tells(_MAIN_TAGS, _MAIN_WORDS)
+        # What holds nearly all text, such as a form around the whole page, says nothing about the parts inside.
+        side[chars / total > 0.9] = 0
+        side[[tag == "body" for tag in self.tags]] = 0
         in_main, in_side = np.zeros(count), np.zeros(count)
         for e in range(1, count):
             in_main[e] = max(in_main[parents[e]], main[parents[e]] > 0)

@@ -30,7 +30,12 @@ _AROUND = [
 ]
 _CONTENT = ["<p>{text}</p>"] * 5 + [
     "<h1>{short}</h1>", "<h2>{short}</h2>", "<p><b>{short}</b></p>", "<ul><li>{short}</li><li>{text}</li></ul>", "<blockquote><p>{text}</p></blockquote>",
-    "<div><p>{text}</p></div>", '<p>{text} <a href="/">{word}</a> {text}</p>', "<p>{word}</p>", "<table><tr><td>{short}</td><td>{word}</td></tr></table>",
+    "<header><h1>{short}</h1></header>", "<div><p>{text}</p></div>", '<p>{text} <a href="/">{word}</a> {text}</p>', "<p>{word}</p>", "<table><tr><td>{short}</td><td>{word}</td></tr></table>",
+]
+#: What holds a whole page. Names here may speak of a part that the page has.
+_PAGES = ["<body>{}</body>"] * 4 + [
+    '<body><div class="page">{}</div></body>', '<body class="has-sidebar">{}</body>', '<body class="single-post widget-area">{}</body>',
+    '<body><form method="post" id="form1">{}</form></body>',
 ]
 #: Pages judged at once.
 _BATCH = 64
@@ -55,7 +60,7 @@ def practice_page(dice: random.Random) -> str:
         content.insert(dice.randint(0, len(content)), side(1))
     main = dice.choice(_MAIN).replace("{}", "".join(content))
     body = side(4) + main + side(4)
-    return f"<html><body>{body if dice.random() < 0.7 else f'<div class={chr(34)}page{chr(34)}>{body}</div>'}</body></html>"
+    return f"<html>{dice.choice(_PAGES).replace('{}', body)}</html>"
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -80,3 +81,16 @@ def test_formulas_stay_in_their_sentence():
     words = "so that the sum of all the parts is known " * 5
     page = f"<html><body><nav><a href=/>Home</a></nav><article><p>Let {formula} hold, {words}</p><p>{words}</p></article></body></html>"
     assert page_text.main_texts([page], page_text.trained_model()) == [f"Let a=2 hold, {words.strip()}\n{words.strip()}"]
+
+
+def test_names_of_a_whole_page_do_not_hide_its_article():
+    words = "so that the sum of all the parts is known " * 5
+    parts = f"<nav><ul><li><a href=/>Home</a></li></ul></nav><article><header><h1>The title</h1></header><p>{words}</p><p>{words}</p></article><footer>&copy; us</footer>"
+    pages = [f"<html><body class='has-sidebar'>{parts}</body></html>", f"<html><body><form id=form1>{parts}</form></body></html>", f"<body id=nav><div class=sidebar-left>{parts}</div>"]
+    assert page_text.main_texts(pages, page_text.trained_model()) == [f"The title\n{words.strip()}\n{words.strip()}"] * 3
+
+
+def test_many_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    assert [text for _, text in Page("<div><span>x" * 50_000).blocks] == ["x"] * 50_000
+    assert time.process_time() - start < 10
