@@ -8,9 +8,11 @@ result is what a downstream reader would see.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import erasure, intake, quality
+from logsift.operators import backfill, erasure, intake, quality, sharing
 from logsift.operators.serving import current_cells
 from logsift.session import use_utc, work_dir
 from logsift.sources import formats, landing
@@ -133,3 +135,27 @@ def landing_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of lines that the edge proxies sent but that never arrived."""
     use_utc(spark)
     return landing.landing_gaps(read_named(spark, base, "edge_requests"))
+
+
+def backfill_days(
+    spark: SparkSession, base: str, first_day: dt.date = dt.date(2026, 3, 3), last_day: dt.date = dt.date(2026, 3, 9)
+) -> DataFrame:
+    """Rebuild days of the fact table from the landed lines and refresh the reports; lines and rows per day."""
+    use_utc(spark)
+    warehouse = Warehouse(spark, work_dir(spark, "backfill"))
+    warehouse.adopt("request_log", table_path(base, "request_log"))
+    return backfill.backfill_days(warehouse, _lines(spark, base), first_day, last_day, "backfill")
+
+
+def share_anonymized_logs(spark: SparkSession, base: str, key_path: str | None = None) -> DataFrame:
+    """Write a copy of the log for outsiders and return it.
+
+    Copies made with the same stored key have the same user tokens. Without a key path, a
+    new key is made for this copy and kept apart from it.
+    """
+    if key_path is None:
+        key_path = work_dir(spark, "token_keys")
+        sharing.new_key(spark, key_path)
+    dst = work_dir(spark, "shared_logs")
+    sharing.share_logs(_logs(spark, base), key_path, dst)
+    return spark.read.parquet(dst)

@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import breakdowns, dashboard, enrich, forecast, journeys, reports, sketches, templates
+from logsift.operators import (
+    breakdowns,
+    concurrency,
+    dashboard,
+    enrich,
+    error_changes,
+    forecast,
+    journeys,
+    paths,
+    reports,
+    sketches,
+    templates,
+)
 from logsift.session import use_utc
 from logsift.sources.tables import read_named, read_request_log
 
@@ -228,3 +240,19 @@ def last_success_before_error(spark: SparkSession, base: str) -> DataFrame:
 def message_templates(spark: SparkSession, base: str) -> DataFrame:
     """The kinds of message in the log, with the parts that vary left open."""
     return templates.message_templates(_logs(spark, base))
+
+
+def peak_concurrency(spark: SparkSession, base: str) -> DataFrame:
+    """How many requests each service handles at once, per hour."""
+    return concurrency.peak_concurrency(_logs(spark, base))
+
+
+def explain_error_change(spark: SparkSession, base: str) -> DataFrame:
+    """Where the change in errors from 12 to 13 March comes from."""
+    return error_changes.explain_error_change(_logs(spark, base))
+
+
+def frequent_paths(spark: SparkSession, base: str) -> DataFrame:
+    """The sequences of endpoints that at least 1% of visits follow."""
+    use_utc(spark)
+    return paths.frequent_paths(read_named(spark, base, "edge_requests"))

@@ -74,14 +74,20 @@ class Warehouse:
         self._append((run, table, path, "written") for table, path in new.items())
         return {table: (done | new)[table] for table in results}
 
-    def switch(self, run: str, *, add: Iterable[str] = (), replace: Iterable[str] = ()) -> None:
-        """Make a run's results current in all these tables at once, unless that has happened."""
+    def switch(
+        self, run: str, *, add: Iterable[str] = (), replace: Iterable[str] = (), keep: dict[str, list[str]] | None = None
+    ) -> None:
+        """Make a run's results current in all these tables at once, unless that has happened.
+
+        ``keep`` names the older folders that a replaced table goes on using.
+        """
         log = self._log
         if any(e.run == run and e.change != "written" for e in log):
             return
         paths = {e.table_name: e.path for e in log if e.run == run}
         changes = [(table, "added") for table in add] + [(table, "replaced") for table in replace]
-        self._append((run, table, paths[table], change) for table, change in changes)
+        kept = [(run, table, path, "added") for table, parts in (keep or {}).items() for path in parts]
+        self._append([*((run, table, paths[table], change) for table, change in changes), *kept])
 
     def outdated(self) -> list[str]:
         """Folders below this one that no table uses any more, results of unfinished runs excepted."""
