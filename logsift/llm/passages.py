@@ -105,7 +105,8 @@ def join_windows(windows: Iterable[tuple[int, int, bool, int, int, int]], least_
         while passed < len(staying) and staying[passed][1] <= start:
             passed += 1
         at = start
-        for a, b in [*staying[passed:], (end, end)]:
+        for i in range(passed, len(staying) + 1):
+            a, b = staying[i] if i < len(staying) else (end, end)
             a = min(a, end)
             if a - at >= least_chars:
                 passages.append((at, a, False, other))

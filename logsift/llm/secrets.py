@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.columns import let
+from logsift.llm.columns import joined_before, let
 from logsift.sources.tables import stored
 
 
@@ -115,25 +115,22 @@ def _spans(text: Column, order: int, name: str, rule: Rule) -> Column:
 
     Places follow from the lengths of the matches and of the text between them.
     """
-    pattern = F.lit(rule.pattern)
     size = lambda match: F.char_length(F.regexp_extract(match, rule.pattern, rule.group))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,name:string>>").alias("spans"))
-
-    def add(done: Column, step: Column) -> Column:
-        begin = done["at"] + step["gap"]
-        end = begin + step["size"]
-        span = F.struct(begin.alias("start"), F.lit(order).alias("kind"), end.alias("end"), F.lit(name).alias("name"))
-        spans = F.when(step["value"] >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
     steps = let(
         F.split(text, rule.pattern, -1),
         lambda gaps: F.transform(
-            F.regexp_extract_all(text, pattern, F.lit(0)),
+            F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)),
             lambda m, i: F.struct(F.char_length(F.get(gaps, i)).alias("gap"), F.char_length(m).alias("size"), size(m).alias("value")),
         ),
     )
-    return F.aggregate(steps, start, add, lambda done: done["spans"])
+
+    def span(step: Column, before: Column) -> Column:
+        begin = before + step["gap"]
+        place = F.struct(begin.alias("start"), F.lit(order).alias("kind"), (begin + step["size"]).alias("end"), F.lit(name).alias("name"))
+        return F.when(step["value"] >= rule.least, place)
+
+    length = lambda step: step["gap"] + step["size"]
+    return let(steps, lambda x: F.array_compact(F.zip_with(x, joined_before(x, length, lambda a, b: a + b), span)))
 
 
 def with_secrets(
@@ -162,15 +159,21 @@ def with_secrets(
 
 
 def _masked(text: Column, secrets: Column, mask: str) -> Column:
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    """The text with its secrets masked, put together once from the pieces between them.
+
+    Pieces are cut from a form of the text with four bytes for each character, where any
+    place is found at once.
+    """
+    wide = "UTF-32"
 
-    def step(done: Column, secret: Column) -> Column:
-        new = secret["start"] >= done["at"]
-        between = F.concat(done["text"], F.substring(text, done["at"] + 1, secret["start"] - done["at"]), F.lit(mask))
-        return F.struct(F.greatest(done["at"], secret["end"]).alias("at"), F.when(new, between).otherwise(done["text"]).alias("text"))
+    def put_together(all_bytes: Column) -> Column:
+        cut = lambda start, end: F.decode(F.substring(all_bytes, 4 * start + 1, 4 * (end - start)), wide)
+        piece = lambda secret, before: F.when(secret["start"] >= before, F.concat(cut(before, secret["start"]), F.lit(mask)))
+        pieces = F.zip_with(secrets, joined_before(secrets, lambda s: s["end"], F.greatest), piece)
+        last = F.array_max(F.transform(secrets, lambda s: s["end"]))
+        return F.concat(F.array_join(pieces, ""), cut(last, F.char_length(text)))
 
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text)))
-    return F.when(F.size(secrets) == 0, text).otherwise(F.aggregate(secrets, start, step, rest))
+    return F.when(F.size(secrets) == 0, text).otherwise(let(F.encode(text, wide), put_together))
 
 
 def mask_secrets(

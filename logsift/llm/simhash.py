@@ -150,7 +150,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     groups = near_duplicates(docs, id_col, text_col, **options)
     stays = F.col(id_col).eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_text_hash"))
-    kept = stored(groups.where(stays).select(F.col(id_col).alias("id"), "text_hash").distinct(), "simhash")
+    kept = groups.where(stays).groupBy(F.col(id_col).alias("id"), "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    kept = stored(kept, "simhash")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.struct("*").alias("row"))
-    same = rows["id"].eqNullSafe(kept["id"]) & (rows["text_hash"] == kept["text_hash"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
+
+    def only(chosen: DataFrame) -> DataFrame:
+        return rows.join(chosen, rows["id"].eqNullSafe(chosen["id"]) & (rows["text_hash"] == chosen["text_hash"]), "left_semi")
+
+    # Texts move once more only where rows repeat.
+    repeated = stored(kept.where("copies > 1"), "simhash")
+    once = only(kept.where("copies = 1"))
+    return once.unionByName(only(repeated).dropDuplicates(["id", "text_hash"])).select("row.*")

@@ -146,6 +146,16 @@ def test_secrets_equal_plain_regular_expressions(docs, texts):
     assert masked[9] == "é𝄞 [secret]' [secret]" and masked[3] == "one" and masked[0] is None
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    """A made-up list of checksums, with a key inside every tenth value."""
+    lines = [f"{hashlib.sha256(str(i).encode()).hexdigest()} é{i}" + f" token=AKIA{'A' * 16}{i}x" * (i % 10 == 0) for i in range(3000)]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert secrets.list_secrets(docs).first().spans == plain_secrets(text)
+    expected = "\n".join(f"[secret] é{i}" + " [secret]" * (i % 10 == 0) for i in range(3000))
+    assert secrets.mask_secrets(docs).first().text == expected
+
+
 def test_trigram_queries_follow_from_patterns():
     assert secrets.trigram_query("AKIA[A-Z0-9]{16,}") == [[["aki", "kia"]]]
     assert secrets.trigram_query("ab(c|de)?[0-9]+xyz") == [[["xyz"]]]
