@@ -50,20 +50,21 @@ def read_orc_logs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_logs_json(logs: DataFrame, dst: str, num_files: int | None = 10) -> None:
-    """Write the fact table as ``num_files`` JSON-lines files, or as many as it is read in when None.
+    """Write the fact table as ``num_files`` gzipped JSON-lines files, or as many as it is read in when None.
 
     Null fields are omitted and timestamps are written in UTC with six fraction
     digits, so a read with ``read_logs_json_copy`` returns the rows unchanged.
-    The round-robin repartition sorts first, so a retried task writes the same
-    rows again.
+    Rows are dealt to the files by their hash: a retried task writes the same rows
+    again, and no task has to sort its rows for that.
     """
     rows = logs.select(*LOG_FIELDS)
     (
-        (rows.repartition(num_files) if num_files else rows)
+        (rows.repartition(num_files, *LOG_FIELDS) if num_files else rows)
         .write.mode("overwrite")
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .option("ignoreNullFields", "true")
+        .option("compression", "gzip")
         .json(dst)
     )
 

@@ -266,3 +266,13 @@ def test_large_landing_files_are_numbered_across_blocks(spark, tmp_path):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert len(rows) == 20_000 and all(r.line_no == int(r.line) for r in rows)
+
+
+def test_json_export_is_compressed_and_not_sorted(spark, sf0001):
+    dst = work_dir(spark, "test_json_gzip")
+    logs = spark.read.parquet(f"{sf0001}/request_log.parquet")
+    formats.write_logs_json(logs, dst, num_files=10)
+    names = [row.path for row in spark.read.format("binaryFile").load(dst).select("path").collect()]
+    assert len(names) == 10 and all(name.endswith(".json.gz") for name in names)
+    back = formats.read_logs_json_copy(spark, dst)
+    assert back.exceptAll(logs).count() == 0 and logs.exceptAll(back).count() == 0
