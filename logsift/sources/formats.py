@@ -158,7 +158,7 @@ def _measure(spark: SparkSession, fmt: str, path: str) -> FormatCopy:
 
 
 def compare_formats(spark: SparkSession, logs: DataFrame, base: str) -> tuple[DataFrame, list[FormatCopy]]:
-    """Write one JSON, Parquet and ORC copy of ``logs`` below ``base`` and compare them.
+    """Write one JSON, Parquet and ORC copy of ``logs`` below ``base``, all compressed, and compare them.
 
     Returns one row per format (rows read back, stored bytes, saving against
     JSON, full-scan seconds and rows per second) and the raw measurements,

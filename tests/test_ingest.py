@@ -276,3 +276,10 @@ def test_json_export_is_compressed_and_not_sorted(spark, sf0001):
     assert len(names) == 10 and all(name.endswith(".json.gz") for name in names)
     back = formats.read_logs_json_copy(spark, dst)
     assert back.exceptAll(logs).count() == 0 and logs.exceptAll(back).count() == 0
+
+
+def test_json_copy_takes_little_more_space_than_the_others(spark, sf0001):
+    logs = spark.read.parquet(f"{sf0001}/request_log.parquet")
+    _, copies = formats.compare_formats(spark, logs, work_dir(spark, "test_format_sizes"))
+    sizes = {c.format: c.size_bytes for c in copies}
+    assert sizes["json"] < 5 * sizes["parquet"]
