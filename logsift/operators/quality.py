@@ -93,10 +93,11 @@ def reason_counts(quarantine: DataFrame) -> DataFrame:
 def dedupe(logs: DataFrame) -> DataFrame:
     """One row per distinct record (all twelve fields, nulls equal) with its number of copies.
 
-    A grouped count: partial aggregation collapses repeats inside each task,
-    so even a record repeated millions of times costs one row per task.
+    Few records repeat, so they are spread by their hash before they are counted: each
+    task then counts a small part of them in memory. A record repeated millions of
+    times takes up one entry there.
     """
-    return logs.groupBy(*LOG_FIELDS).agg(count_rows().alias("copies"))
+    return logs.repartition(*LOG_FIELDS).groupBy(*LOG_FIELDS).agg(count_rows().alias("copies"))
 
 
 DEDUPE_REQUEST_LOG_SQL = "SELECT *, count(*) AS copies FROM request_log GROUP BY ALL"

@@ -283,3 +283,9 @@ def test_json_copy_takes_little_more_space_than_the_others(spark, sf0001):
     _, copies = formats.compare_formats(spark, logs, work_dir(spark, "test_format_sizes"))
     sizes = {c.format: c.size_bytes for c in copies}
     assert sizes["json"] < 5 * sizes["parquet"]
+
+
+def test_records_are_spread_before_they_are_counted(spark, odd, capsys):
+    quality.dedupe(spark.read.parquet(f"{odd}/request_log.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
