@@ -165,11 +165,14 @@ def last_success_before_error(logs: DataFrame) -> DataFrame:
     placed = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
     error = ["timestamp", "user_id", "service", "endpoint", "error_code"]
     at = F.unix_micros("timestamp")
-    good = logs.where(~failed & placed).groupBy("user_id", at.alias("at")).agg(F.min("endpoint").alias("endpoint"))
-    good = good.select("user_id", "at", F.struct("at", "endpoint").alias("success"))
+    good = logs.where(~failed & placed).select("user_id", at.alias("at"), F.struct("endpoint").alias("success"))
     errors = logs.where(failed & placed).select("user_id", at.alias("at"), F.struct(*error).alias("error"))
     both = good.unionByName(errors, allowMissingColumns=True).withColumn("minute", exact_div(F.col("at"), minute))
 
+    smallest = F.min("success.endpoint").over(Window.partitionBy(*place, "at"))
+    success = F.when(F.col("success").isNotNull(), F.struct("at", smallest.alias("endpoint")))
+    both = both.repartition(*place).withColumn("success", success)
+
     before = Window.partitionBy(*place).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     near = both.withColumn("near", F.max("success").over(before)).where(F.col("error").isNotNull())
     earlier = Window.partitionBy("user_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)

@@ -132,3 +132,8 @@ def test_periods_cover_each_endpoint(spark, odd):
         counted[r.endpoint] += r.requests
     assert counted == dict(lines)
     assert Counter(r.endpoint for r in found if r.change_ratio is None) == {endpoint: 1 for endpoint, _ in lines}
+
+
+def test_successes_are_spread_before_they_are_compared(spark, odd, capsys):
+    reports.last_success_before_error(spark, odd).explain()
+    assert "partial_min(endpoint" not in capsys.readouterr().out
