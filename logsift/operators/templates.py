@@ -68,13 +68,15 @@ def merge_templates(found: Iterable[Template]) -> list[Template]:
 def message_templates(logs: DataFrame) -> DataFrame:
     """The kinds of message that the log holds: template, requests and an example.
 
-    Words with a digit are variable from the start, which leaves few different messages.
+    Equal messages are counted first, so that only different ones are taken apart. Words
+    with a digit are variable from the start, which leaves fewer still.
     These are merged in each task, and the resulting templates once more, all of one
     length together. Null messages are left out.
     """
     words = F.filter(F.split("message", r"[ \t\r\n]+"), lambda word: word != "")
     masked = F.transform(words, lambda word: F.when(word.rlike("[0-9]"), ANY_WORD).otherwise(word))
-    kinds = logs.where(F.col("message").isNotNull()).groupBy(masked.alias("words")).agg(count_rows().alias("requests"), F.min("message").alias("example"))
+    messages = logs.where(F.col("message").isNotNull()).groupBy("message").agg(count_rows().alias("requests"))
+    kinds = messages.groupBy(masked.alias("words")).agg(F.sum("requests").alias("requests"), F.min("message").alias("example"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = merge_templates(Template(**row) for batch in batches for row in batch.to_pylist())

@@ -137,3 +137,9 @@ def test_periods_cover_each_endpoint(spark, odd):
 def test_successes_are_spread_before_they_are_compared(spark, odd, capsys):
     reports.last_success_before_error(spark, odd).explain()
     assert "partial_min(endpoint" not in capsys.readouterr().out
+
+
+def test_equal_messages_are_counted_before_they_are_sorted(spark, capsys):
+    message_templates(spark.createDataFrame([("job 1 done",)], "message string")).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan[plan.rindex("Exchange") :]
