@@ -66,9 +66,13 @@ SELECT * EXCLUDE (reasons), len(reasons) = 0 AS valid, reasons FROM (
 
 
 def write_validated(validated: DataFrame, dst: str) -> None:
-    """Store checked rows in one pass: ``valid=true`` is the clean table,
-    ``valid=false`` the quarantine with its reasons."""
-    validated.write.mode("overwrite").partitionBy("valid").parquet(dst)
+    """Store checked rows: ``valid=true`` is the clean table, ``valid=false`` the quarantine with its reasons.
+
+    Each is written by itself, since a write into both at once sorts all rows of a task first.
+    """
+    for valid in (True, False):
+        rows = validated.where(F.col("valid") == valid).drop("valid")
+        rows.write.mode("overwrite").parquet(f"{dst}/valid={str(valid).lower()}")
 
 
 def read_validated(spark: SparkSession, path: str) -> DataFrame:

@@ -289,3 +289,9 @@ def test_records_are_spread_before_they_are_counted(spark, odd, capsys):
     quality.dedupe(spark.read.parquet(f"{odd}/request_log.parquet")).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_an_empty_log_has_an_empty_clean_table_and_quarantine(spark, odd):
+    dst = work_dir(spark, "test_no_rows")
+    quality.write_validated(quality.validate(spark.read.parquet(f"{odd}/request_log.parquet").limit(0)), dst)
+    assert quality.clean_rows(spark, dst).count() == quality.quarantined_rows(spark, dst).count() == 0
