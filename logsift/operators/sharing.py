@@ -37,7 +37,8 @@ def share_logs(logs: DataFrame, key_path: str, dst: str, k: int = 5) -> None:
 
     Rows whose day, region, service and endpoint are shared by fewer than ``k`` different
     users are withheld. Rows are sorted within each file, since their order in the log
-    would tell the order of the requests.
+    would tell the order of the requests. They are spread evenly before, which bounds
+    what one task has to sort.
     """
     placed = logs.withColumn("day", utc_date("timestamp"))
     groups = stored(
@@ -50,7 +51,8 @@ def share_logs(logs: DataFrame, key_path: str, dst: str, k: int = 5) -> None:
     open_groups = groups.where("shared").select(*(F.col(name).alias(f"open_{name}") for name in SHARED_PLACE))
     same = [F.col(name).eqNullSafe(F.col(f"open_{name}")) for name in SHARED_PLACE]
     shared = placed.join(open_groups, same, "left_semi")
+    spread = shared.select(*SHARED_PLACE, *_DETAILS, "user_id").repartition(*SHARED_PLACE, *_DETAILS, "user_id")
     columns = [*SHARED_PLACE, *_DETAILS, user_token(F.col("user_id"), key_path).alias("user_token")]
-    shared.select(*columns).sortWithinPartitions(*SHARED_PLACE, "user_token", *_DETAILS).write.parquet(dst)
+    spread.select(*columns).sortWithinPartitions(*SHARED_PLACE, "user_token", *_DETAILS).write.parquet(dst)
     rows = [F.coalesce(F.sum(F.when(test, F.col("requests"))), F.lit(0)) for test in (F.col("shared"), ~F.col("shared"))]
     groups.select(rows[0].alias("shared_rows"), rows[1].alias("withheld_rows")).write.parquet(f"{dst}-counts")

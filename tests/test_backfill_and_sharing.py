@@ -136,3 +136,15 @@ def test_tokens_depend_on_the_key_alone_and_the_key_stays_hidden(spark):
         assert tuple(spark.read.parquet(f"{dst}-counts").first()) == (7, 6)
         tokens.append({r.user_token for r in copy.collect()} - {None})
     assert len(tokens[0]) == 5 and tokens[0] == tokens[1] and not tokens[0] & tokens[2]
+
+
+def test_a_log_read_in_one_piece_is_sorted_in_many(spark, sf0001):
+    logs = spark.read.parquet(f"{sf0001}/request_log.parquet").coalesce(1)
+    key, dst = work_dir(spark, "test_key"), work_dir(spark, "test_shared")
+    new_key(spark, key)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        share_logs(logs, key, dst, k=1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert spark.read.parquet(dst).select(F.input_file_name()).distinct().count() > 1
