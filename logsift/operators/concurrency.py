@@ -25,6 +25,7 @@ def peak_concurrency(logs: DataFrame) -> DataFrame:
     opens = F.col("hour") * MICROS_PER_HOUR
     begin, end = F.greatest("start", opens), F.col("end")
     events = F.array(F.struct(begin.alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change")))
+    slot = ["service", "hour", "slot"]
     changes = (
         logs.where(F.col("timestamp").isNotNull() & (F.col("response_time") > 0))
         .select("service", start.alias("start"), (start + F.col("response_time").cast("long") * 1000).alias("end"))
@@ -32,11 +33,9 @@ def peak_concurrency(logs: DataFrame) -> DataFrame:
         .select("service", "hour", F.inline(events))
         # An end at or after the end of the hour changes nothing within it.
         .where(F.col("at") < opens + MICROS_PER_HOUR)
-        .groupBy("service", "hour", "at")
-        .agg(F.sum("change").alias("change"))
         .withColumn("slot", exact_div(F.col("at"), _SLOT))
     )
-    slot = ["service", "hour", "slot"]
+    # Counts all changes of the same moment at once.
     in_slot = F.sum("change").over(Window.partitionBy(*slot).orderBy("at"))
     left = F.col("change") * (opens + MICROS_PER_HOUR - F.col("at"))
     slots = (

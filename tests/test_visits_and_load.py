@@ -131,3 +131,9 @@ def test_error_changes_by_hand(spark):
     assert found["service", None] == (2, 1, 1, 0, 0.5)
     assert found["service,endpoint,region", "a"] == (0, 1, 0, 1, None)
     assert explain_error_change(logs, dt.date(2020, 1, 1), dt.date(2020, 1, 2)).count() == 0
+
+
+def test_moments_are_spread_before_they_are_added_up(spark, odd, capsys):
+    peak_concurrency(spark.read.parquet(f"{odd}/request_log.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
