@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -18,8 +19,10 @@ from logsift.sources.tables import stored
 
 #: Lower-cases A-Z and turns the signs that end a piece into full stops.
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
-#: Bits of the map of frequent words, words taken at once, and words remembered.
+#: Bits of the maps of frequent words and pairs, words taken at once, and words remembered.
 _BITS, _BATCH, _MEMORY = 2**26, 1_000_000, 2_000_000
+#: Slots in which pairs of words are counted, a multiple of the bits.
+_PAIRS = 2**40
 _COUNTED = "key string, n long"
 
 
@@ -38,10 +41,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(numbers, pa.int64())], ["key", "n"])
 
 
-def _frequent_words(counts: DataFrame) -> np.ndarray:
-    """A map of fixed size that has a bit set for each counted word; other words rarely meet a set bit."""
-    slot = F.crc32(F.col("key").cast("binary")) % _BITS + 1
-    buckets = counts.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+def _bitmap(slots: DataFrame) -> np.ndarray:
+    """A map of fixed size that has a bit set for each ``slot``; other slots rarely meet a set bit."""
+    slot = F.col("slot") % _BITS + 1
+    buckets = slots.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     size = 2**15
     bits = np.zeros(_BITS // 8, np.uint8)
     for row in buckets.collect():
@@ -49,35 +52,71 @@ def _frequent_words(counts: DataFrame) -> np.ndarray:
     return bits
 
 
+class _Vocabulary:
+    """The frequent words met so far: language and text by number, and a checksum of both."""
+
+    def __init__(self) -> None:
+        self.words: list[tuple[str, str]] = [("", "")]
+        self.sums = array("Q", [0])
+        self.numbers: dict[str, _Numbers] = {}
+
+
 class _Numbers(dict[bytes, int]):
     """Numbers for the frequent words of a language, shared with other languages' words; 0 for all others."""
 
-    def __init__(self, lang: str, known: list[tuple[str, str]], frequent: np.ndarray) -> None:
+    def __init__(self, lang: str, known: _Vocabulary, frequent: np.ndarray) -> None:
         super().__init__({b".": 0})
         self._lang, self._known, self._frequent = lang, known, frequent
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode() + " "
-        slot = zlib.crc32(f"{self._lang} {text}".encode()) % _BITS
+        checksum = zlib.crc32(f"{self._lang} {text}".encode())
+        slot = checksum % _BITS
         number = 0
         if self._frequent[slot >> 3] >> (slot & 7) & 1:
-            number = len(self._known)
-            self._known.append((f"{self._lang} ", text))
+            number = len(self._known.words)
+            self._known.words.append((f"{self._lang} ", text))
+            self._known.sums.append(checksum)
         self[word] = number
         return number
 
 
-def _suffixes(numbers: list[int], known: list[tuple[str, str]], depth: int) -> pa.RecordBatch:
-    """The distinct runs of two to ``depth`` frequent words that start at each word, with their counts."""
-    row = np.array(numbers + [0] * depth, np.int32)
-    starts = np.flatnonzero((row[:-depth] > 0) & (row[1 : 1 - depth] > 0))
-    alive, columns = np.ones(len(starts), bool), []
-    for k in range(depth):
-        alive &= row[starts + k] > 0
+def _numbered(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, _Vocabulary]]:
+    """The numbers of all words in order, many texts at once, with a 0 between texts and at the end."""
+    known, held = _Vocabulary(), []
+    for lang, text in chain.from_iterable(zip(b.column("lang").to_pylist(), b.column("text").to_pylist()) for b in batches):
+        if lang not in known.numbers:
+            known.numbers[lang] = _Numbers(quote(lang, safe=""), known, frequent)
+        held += map(known.numbers[lang].__getitem__, _tokens(text))
+        held.append(0)
+        if len(held) >= _BATCH:
+            yield np.array(held, np.int32), known
+            held = []
+            if sum(map(len, known.numbers.values())) > _MEMORY:
+                known = _Vocabulary()
+    yield np.array([*held, 0], np.int32), known
+
+
+def _pairs(row: np.ndarray, known: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word and the next are both frequent, and a slot for the two."""
+    sums = np.array(known.sums, np.uint64)[row]
+    return (row[:-1] > 0) & (row[1:] > 0), ((sums[:-1] * np.uint64(2654435761) + sums[1:]) % np.uint64(_PAIRS)).astype(np.int64)
+
+
+def _suffixes(row: np.ndarray, known: _Vocabulary, depth: int, frequent: np.ndarray) -> pa.RecordBatch:
+    """The distinct runs of two to ``depth`` words, each a frequent pair with the next, that start at each word, with their counts."""
+    row = np.append(row, np.zeros(depth, np.int32))
+    linked, slots = _pairs(row, known)
+    slots %= _BITS
+    linked &= (frequent[slots >> 3] >> (slots & 7) & 1).astype(bool)
+    starts = np.flatnonzero(linked[: len(row) - depth])
+    alive, columns = np.ones(len(starts), bool), [row[starts]]
+    for k in range(1, depth):
+        alive &= linked[starts + k - 1]
         columns.append(np.where(alive, row[starts + k], 0))
     names = [str(k) for k in range(depth)]
     runs = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
-    langs, words = (pa.array(x) for x in zip(*known))
+    langs, words = (pa.array(x) for x in zip(*known.words))
     parts = [langs.take(runs["0"].combine_chunks()), *(words.take(runs[name].combine_chunks()) for name in names)]
     return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(*parts, ""), runs["count_all"].combine_chunks()], ["key", "n"])
 
@@ -107,30 +146,29 @@ def count_phrases(
 
     Returns (lang, phrase, n) and the number of all words (lang, words). A null
     language is ``und``. The work follows the suffix tree of each language, cut off at
-    ``longest`` words: first single words are counted. Then every place in a text gives
-    the suffix that starts there, up to the first word that is too rare for any phrase.
+    ``longest`` words: first single words are counted, then pairs of frequent words, by
+    checksum. Then every place in a text gives the suffix that starts there, up to the
+    first pair that is too rare for any phrase. Pairs that share a checksum may let a
+    suffix run on, which changes no count.
     Sorted ranges of prefixes, each with about ``group_suffixes`` different suffixes, go
     to one task each, which builds its part of the tree alone and sums up its leaves.
     """
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     words = stored(rows.mapInArrow(_count_words, _COUNTED).groupBy("key").agg(F.sum("n").alias("n")), "phrases")
-    frequent = _frequent_words(words.where(F.col("n") >= least))
+    frequent = _bitmap(words.where(F.col("n") >= least).select(F.crc32(F.col("key").cast("binary")).alias("slot")))
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, known in _numbered(batches, frequent):
+            both, slots = _pairs(row, known)
+            found = np.unique(slots[both], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["slot", "n"])
+
+    pair_counts = rows.mapInArrow(pairs, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    frequent_pairs = _bitmap(pair_counts.where(F.col("n") >= least))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: list[tuple[str, str]] = [("", "")]
-        numbers: dict[str, _Numbers] = {}
-        held: list[int] = []
-        for lang, text in chain.from_iterable(zip(b.column("lang").to_pylist(), b.column("text").to_pylist()) for b in batches):
-            if lang not in numbers:
-                numbers[lang] = _Numbers(quote(lang, safe=""), known, frequent)
-            held += map(numbers[lang].__getitem__, _tokens(text))
-            held.append(0)
-            if len(held) >= _BATCH:
-                yield _suffixes(held, known, longest)
-                held = []
-                if sum(map(len, numbers.values())) > _MEMORY:
-                    known, numbers = [("", "")], {}
-        yield _suffixes(held, known, longest)
+        for row, known in _numbered(batches, frequent):
+            yield _suffixes(row, known, longest, frequent_pairs)
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

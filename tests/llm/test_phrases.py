@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow as pa
 
 from logsift.llm import phrases
+from logsift.sources.tables import stored
 
 
 def plain_collocations(docs: list[tuple[str | None, str | None]], least: int, most: int) -> list[tuple]:
@@ -47,6 +48,19 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
         assert sorted(map(tuple, found.collect())) == plain_collocations(docs, 20, most)
 
 
+def test_words_are_followed_through_frequent_pairs_only(spark, monkeypatch):
+    # Made-up text: the same hundred words in ever new order, and one phrase that returns.
+    dice = random.Random(5)
+    words = [f"w{i}" for i in range(100)]
+    docs = [("en", " ".join(dice.sample(words, 100)) + ". one lasting phrase") for _ in range(60)]
+    tables = []
+    monkeypatch.setattr(phrases, "stored", lambda df, job: tables.append(stored(df, job)) or tables[-1])
+    counted, _ = phrases.count_phrases(spark.createDataFrame(docs, "lang string, text string").coalesce(1), least=50)
+    leaves = {r.key: r.n for r in tables[1].collect()}
+    assert leaves == {"en one lasting phrase ": 60, "en lasting phrase ": 60}
+    assert {r.phrase for r in counted.collect()} == {*words, "one", "lasting", "phrase", "one lasting", "lasting phrase", "one lasting phrase"}
+
+
 def test_no_documents_and_no_phrases(spark):
     table = spark.createDataFrame([("en", "a b c")], "lang string, text string")
     assert phrases.collocations(table).count() == 0
