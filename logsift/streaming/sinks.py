@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,14 @@ class Summary:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed), not in executor heap."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    """Keep streaming state in RocksDB (on local disk, checkpointed), not in executor heap.
+
+    A micro-batch checkpoints only what it changed; full copies are made in the background.
+    Keys are not counted, which would take another lookup for each row.
+    """
+    spark.conf.set(f"{_STATE_STORE}.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set(f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:

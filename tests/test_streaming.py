@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from logsift.session import work_dir
 from logsift.streaming import jobs
@@ -46,6 +47,16 @@ def test_ingest_resumes_without_loss_or_repeats(spark):
     assert jobs.ingested_table(spark, f"{landing}/*", layout).count() == 5
 
 
+def test_a_batch_checkpoints_only_its_changes(spark):
+    run = work_dir(spark, "test_stream_changes")
+    landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
+    for i in range(2):
+        land(spark, landing, f"{i}.jsonl", T0, [line(T0, 1), line(T0, 2)], repeat=True)
+        assert jobs.ingested_table(spark, f"{landing}/*", layout).count() == 2 * (i + 1)
+    state = Path(layout.checkpoint("ingest")) / "state" / "0" / "0"
+    assert {"1.changelog", "2.changelog"} <= {f.name for f in state.iterdir()}
+
+
 def test_older_files_may_arrive_after_newer_ones(spark):
     run = work_dir(spark, "test_stream_order")
     landing, layout = f"{run}/landing", jobs.StreamLayout(f"{run}/out")
