@@ -6,6 +6,7 @@ import json
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -14,9 +15,9 @@ from logsift.llm.transducer import byte_letters
 #: A space or line end between other white space, or before white space at the end: what stands around decides how it is cut.
 _INNER_SPACE = re.compile(r"[ \n](?<=\s[ \n])(?=\s|\Z)")
 #: Characters that only some tables count as white space.
-_ODD = re.compile("[\x1c-\x1f\u180e]")
-#: Letters and signs up to U+024F, on whose classes all Unicode versions agree.
-_LATIN = re.compile("[!-~¡-ɏ]+")
+_ODD = "\x1c\x1d\x1e\x1f\u180e"
+#: Letters up to U+024F, on whose classes all Unicode versions agree.
+_LATIN = re.compile("[A-Za-z¡-ɏ]+")
 
 
 class _Words(dict[str, bytes]):
@@ -27,27 +28,35 @@ class _Words(dict[str, bytes]):
         self._tokenizer, self._model = tokenizer, tokenizer.model
         letters = {byte: letter for letter, byte in byte_letters().items()}
         self._letters = "".join(letters[byte] for byte in range(256))
-        self._stems: dict[str, bytes] = {}
+        self._signs: dict[str, bytes] = {}
         self.chars = 0
 
     def _merged(self, part: str) -> bytes:
         """Ids of a part that the tokenizer cuts no further before it merges letters."""
-        ids = self._stems.get(part)
-        if ids is None:
+        if part[1:].isalpha() and part.isascii():
+            spelled = self._letters[ord(part[0])] + part[1:]
+        else:
             spelled = part.encode().decode("latin-1").translate(self._letters)
-            ids = self._stems[part] = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+
+    def _sign(self, part: str) -> bytes:
+        """Ids of signs behind a word, or of a line end."""
+        ids = self._signs.get(part)
+        if ids is None:
+            ids = self._signs[part] = self._merged(part)
             self.chars += len(part)
         return ids
 
     def __missing__(self, word: str) -> bytes:
         line_end = word[:1] == "\n"
-        bare = word[1:] if line_end else word
-        stem = bare if bare.isalpha() else bare[:-1]
-        if stem.isalpha() and _LATIN.fullmatch(bare):
-            # By far most words are letters, perhaps with one sign after them, which is cut off.
-            ids = self._merged("\n") + self._merged(stem) if line_end else self._merged(" " + stem)
-            if len(stem) < len(bare):
-                ids += self._merged(bare[-1])
+        head = word.rstrip(punctuation)
+        stem = head[1:] if line_end else head
+        if stem.isalpha() and (stem.isascii() or _LATIN.fullmatch(stem)):
+            # By far most words are letters, perhaps with signs after them, which are cut off.
+            if len(head) < len(word):
+                ids = self[head] + self._sign(word[len(head) :])
+            else:
+                ids = self._sign("\n") + self._merged(stem) if line_end else self._merged(" " + stem)
         else:
             ids = array("I", self._tokenizer.encode(word if line_end else " " + word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
@@ -79,7 +88,7 @@ class ByteIds:
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 32-bit numbers; none for a null text."""
-        if not text or _ODD.search(text) or _INNER_SPACE.search(text) or any(name in text for name in self._special):
+        if not text or any(sign in text for sign in _ODD) or _INNER_SPACE.search(text) or any(name in text for name in self._special):
             return self._encode(text or "")
         if self._words.chars > self._max_chars:
             self._words = _Words(self._tokenizer)

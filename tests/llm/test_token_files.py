@@ -35,6 +35,16 @@ def test_ids_equal_the_library(tokenizer_file):
     assert own.ids(None) == b""
 
 
+def test_a_word_is_remembered_once(tokenizer_file):
+    # Made-up words for the test; more than one sign behind a word is still cut off.
+    library, own = Tokenizer.from_file(tokenizer_file), ByteIds(tokenizer_file)
+    text = "Start alpha bèta gamma*** alpha gamma &\nalpha bèta,$$ end's"
+    assert np.frombuffer(own.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    known = own._words.chars
+    own.ids("Start delta delta epsilon gamma")
+    assert own._words.chars - known == len("delta" + "epsilon")
+
+
 @pytest.mark.parametrize(("size", "bits"), [(0, 4), (1, 3), (64, 1), (1000, 5), (777, 17)])
 def test_wavelet_matrix_answers_like_a_list(size, bits):
     ids = np.random.default_rng(size).integers(0, 2**bits, size).astype(np.uint32)
