@@ -20,7 +20,7 @@ from logsift.sources.tables import stored
 #: Lower-cases A-Z and turns the signs that end a piece into full stops.
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 #: Bits of the maps of frequent words and pairs, words taken at once, and words remembered.
-_BITS, _BATCH, _MEMORY = 2**26, 1_000_000, 2_000_000
+_BITS, _BATCH, _MEMORY = 2**26, 1_000_000, 500_000
 #: Slots in which pairs of words are counted, a multiple of the bits.
 _PAIRS = 2**40
 _COUNTED = "key string, n long"
@@ -58,11 +58,13 @@ class _Vocabulary:
     def __init__(self) -> None:
         self.words: list[tuple[str, str]] = [("", "")]
         self.sums = array("Q", [0])
-        self.numbers: dict[str, _Numbers] = {}
 
 
 class _Numbers(dict[bytes, int]):
-    """Numbers for the frequent words of a language, shared with other languages' words; 0 for all others."""
+    """Numbers for the frequent words of a language, shared with other languages' words; 0 for all others.
+
+    The vocabulary holds no reference back, so that a task's words leave memory when it ends.
+    """
 
     def __init__(self, lang: str, known: _Vocabulary, frequent: np.ndarray) -> None:
         super().__init__({b".": 0})
@@ -84,16 +86,17 @@ class _Numbers(dict[bytes, int]):
 def _numbered(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, _Vocabulary]]:
     """The numbers of all words in order, many texts at once, with a 0 between texts and at the end."""
     known, held = _Vocabulary(), []
+    numbers: dict[str, _Numbers] = {}
     for lang, text in chain.from_iterable(zip(b.column("lang").to_pylist(), b.column("text").to_pylist()) for b in batches):
-        if lang not in known.numbers:
-            known.numbers[lang] = _Numbers(quote(lang, safe=""), known, frequent)
-        held += map(known.numbers[lang].__getitem__, _tokens(text))
+        if lang not in numbers:
+            numbers[lang] = _Numbers(quote(lang, safe=""), known, frequent)
+        held += map(numbers[lang].__getitem__, _tokens(text))
         held.append(0)
         if len(held) >= _BATCH:
             yield np.array(held, np.int32), known
             held = []
-            if sum(map(len, known.numbers.values())) > _MEMORY:
-                known = _Vocabulary()
+            if sum(map(len, numbers.values())) > _MEMORY:
+                known, numbers = _Vocabulary(), {}
     yield np.array([*held, 0], np.int32), known
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import re
+import weakref
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from logsift.llm import phrases
@@ -61,6 +64,20 @@ def test_words_are_followed_through_frequent_pairs_only(spark, monkeypatch):
     assert {r.phrase for r in counted.collect()} == {*words, "one", "lasting", "phrase", "one lasting", "lasting phrase", "one lasting phrase"}
 
 
+def test_a_task_leaves_no_words_in_memory():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"], "text": [b"one two", b"eins zwei"]})
+    every_word = np.full(phrases._BITS // 8, 255, np.uint8)
+    gc.disable()
+    try:
+        [(row, known)] = phrases._numbered(iter([batch]), every_word)
+        left = weakref.ref(known)
+        assert [known.words[i][1] for i in row if i] == ["one ", "two ", "eins ", "zwei "]
+        del known
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_no_documents_and_no_phrases(spark):
     table = spark.createDataFrame([("en", "a b c")], "lang string, text string")
     assert phrases.collocations(table).count() == 0
